@@ -47,9 +47,29 @@ def rows_of(frame: pd.DataFrame, columns, digits: int) -> list[tuple]:
     return sorted(out, key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0) for x in r))
 
 
-def assert_same(spark_df, source_dir: str, sql: str, digits: int = 6, columns=None):
+def _open_rows(frame: pd.DataFrame, keys, open_cols, group=None) -> pd.DataFrame:
+    """Blank the open columns of rows whose key repeats (their values depend on row order).
+
+    With ``group``, every row of a group holding a repeated key is open.
+    """
+    frame = frame.copy()
+    dup = frame.duplicated(subset=list(keys), keep=False)
+    if group:
+        bad = set(map(tuple, frame.loc[dup, list(group)].itertuples(index=False)))
+        dup = frame[list(group)].apply(tuple, axis=1).isin(bad)
+    for c in open_cols:
+        frame[c] = frame[c].astype(object)
+        frame.loc[dup, c] = None
+    return frame
+
+
+def assert_same(spark_df, source_dir: str, sql: str, digits: int = 6, columns=None, open_keys=None, open_cols=(),
+                open_group=None):
     got = spark_df.toPandas()
     want = duckdb_frame(source_dir, sql)
+    if open_keys:
+        got = _open_rows(got, open_keys, open_cols, open_group)
+        want = _open_rows(want, open_keys, open_cols, open_group)
     cols = list(columns or got.columns)
     assert list(got.columns)[: len(cols)] == cols or set(cols) <= set(got.columns)
     assert set(cols) <= set(want.columns), (cols, list(want.columns))
