@@ -7,7 +7,7 @@ monthly electricity statistics this library was built for.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 # Energy-source labels of the upstream statistics service, by category.
 RENEWABLE_SOURCES = ("Bioenergy", "Hydro", "Other renewables", "Solar", "Wind")
@@ -63,7 +63,6 @@ class PanelConfig:
     rolling_window: int = 12
     hac_lags: int = 12
     seed: int = 42
-    extra: dict = field(default_factory=dict)
 
 
 DEFAULTS = PanelConfig()

@@ -5,6 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, functions as F
 
 
+# Exactly four digits, dash, two digits, dash, two digits.
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+
+
 def iso_date(col: Column | str, what: str = "date") -> Column:
     """Parse a ``YYYY-MM-DD`` string; NULL stays NULL, anything else fails the job.
 
@@ -12,7 +16,7 @@ def iso_date(col: Column | str, what: str = "date") -> Column:
     value raises through ``raise_error`` when the row is evaluated.
     """
     c = F.col(col) if isinstance(col, str) else col
-    parsed = F.try_to_date(c, "yyyy-MM-dd")
+    parsed = F.when(c.rlike(ISO_DATE_PATTERN), c.try_cast("date"))
     return (
         F.when(c.isNull(), F.lit(None).cast("date"))
         .when(parsed.isNull(), F.raise_error(F.concat(F.lit(f"unreadable {what}: "), c)))

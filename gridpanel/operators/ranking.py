@@ -15,7 +15,10 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 def global_rank(df: DataFrame, order: list[Column], name: str = "rank", partitions: int | None = None) -> DataFrame:
     """Add ``name`` = 1-based position of each row in ``order`` (a total order is expected)."""
+    from gridpanel.sources.sinks import output_root
+
     spark = df.sparkSession
+    output_root(spark)  # makes sure checkpoints go to the shared folder
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     staged = (
         df.repartitionByRange(n, *order)

@@ -16,11 +16,10 @@ log = logging.getLogger(__name__)
 
 
 def _write_current(spark: SparkSession, source_dir: str, dataset: str) -> DataFrame:
-    wh = Warehouse(spark, source_dir)
-    path = f"{sinks.run_folder(spark, f'current_{dataset}')}/current_{dataset}"
-    stored, rows = sinks.write_and_reload(spark, wh.current(dataset), path)
-    log.info("current %s records written: %d rows at %s", dataset, rows, path)
-    return stored
+    wh = Warehouse.open(spark, source_dir)
+    rows = wh.store_current()[dataset]
+    log.info("current %s records written: %d rows", dataset, rows)
+    return wh.current(dataset)
 
 
 def current_generation_records(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -51,7 +50,7 @@ CURRENT_INTENSITY_RECORDS_SQL = f"WITH c AS ({current_cte('intensity')}) SELECT
 
 def generation_monthly_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staged generation rolled up to area name, code and month."""
-    return Warehouse(spark, source_dir).generation_rollup()
+    return Warehouse.open(spark, source_dir).generation_rollup()
 
 
 GENERATION_MONTHLY_ROLLUP_SQL = with_layers("SELECT * FROM int_generation")
@@ -59,7 +58,7 @@ GENERATION_MONTHLY_ROLLUP_SQL = with_layers("SELECT * FROM int_generation")
 
 def emissions_monthly_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staged power-sector emissions rolled up to area name, code and month."""
-    return Warehouse(spark, source_dir).emissions_rollup()
+    return Warehouse.open(spark, source_dir).emissions_rollup()
 
 
 EMISSIONS_MONTHLY_ROLLUP_SQL = with_layers("SELECT * FROM int_emissions")
@@ -74,9 +73,8 @@ def country_monthly_energy_fact(spark: SparkSession, source_dir: str) -> DataFra
     """
     from gridpanel.operators.quality import mart_test_suite as run_suite
 
-    wh = Warehouse(spark, source_dir)
-    wh.store_current()
-    fact = wh.stored("fct_country_monthly_energy")
+    wh = Warehouse.open(spark, source_dir)
+    fact = wh.stored_fact()
     for name in ("dim_country", "dim_month", "fct_carbon_intensity_forecast"):
         wh.stored(name)
     failed = run_suite(wh).where("NOT passed").count()
@@ -89,7 +87,7 @@ COUNTRY_MONTHLY_ENERGY_FACT_SQL = with_layers("SELECT * FROM fact")
 
 def dim_country(spark: SparkSession, source_dir: str) -> DataFrame:
     """Area dimension from the staged demand records, stored as a table."""
-    return Warehouse(spark, source_dir).stored("dim_country")
+    return Warehouse.open(spark, source_dir).stored("dim_country")
 
 
 DIM_COUNTRY_SQL = with_layers(
@@ -100,7 +98,7 @@ DIM_COUNTRY_SQL = with_layers(
 
 def dim_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Month dimension of the months observed in the energy fact, stored as a table."""
-    return Warehouse(spark, source_dir).stored("dim_month")
+    return Warehouse.open(spark, source_dir).stored("dim_month")
 
 
 DIM_MONTH_SQL = with_layers(
@@ -114,7 +112,7 @@ DIM_MONTH_SQL = with_layers(
 
 def persistence_forecast_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     """Previous-month persistence forecast of carbon intensity, stored as a table."""
-    return Warehouse(spark, source_dir).stored("fct_carbon_intensity_forecast")
+    return Warehouse.open(spark, source_dir).stored("fct_carbon_intensity_forecast")
 
 
 PERSISTENCE_FORECAST_FACT_SQL = with_layers("SELECT * FROM forecast")
@@ -122,7 +120,7 @@ PERSISTENCE_FORECAST_FACT_SQL = with_layers("SELECT * FROM forecast")
 
 def scoped_generation_extract(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw generation rows inside the extract request (expected areas, start month, leaf series)."""
-    wh = Warehouse(spark, source_dir)
+    wh = Warehouse.open(spark, source_dir)
     return scope_extract(wh.raw("generation"), wh.expected_codes(), DEFAULTS.start_month)
 
 
@@ -134,7 +132,7 @@ WHERE CAST(r.date AS DATE) >= DATE '2015-01-01' AND r.is_aggregate_series = fals
 
 def late_revision_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Generation records carried by several extracts, with how their value moved."""
-    return late_revisions(Warehouse(spark, source_dir).raw("generation"))
+    return late_revisions(Warehouse.open(spark, source_dir).raw("generation"))
 
 
 LATE_REVISION_SUMMARY_SQL = """

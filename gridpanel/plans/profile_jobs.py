@@ -20,7 +20,7 @@ _RAW = {
 
 def raw_load_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows, distinct stored codes and date range of each raw table, as a load check."""
-    wh = Warehouse(spark, source_dir)
+    wh = Warehouse.open(spark, source_dir)
     return profiling.load_summary({d: wh.raw(d) for d in DATASET_ORDER})
 
 
@@ -33,7 +33,7 @@ RAW_LOAD_SUMMARY_SQL = "\nUNION ALL\n".join(
 
 def raw_table_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Long-format quality profile of the four raw tables (reports, never fails)."""
-    wh = Warehouse(spark, source_dir)
+    wh = Warehouse.open(spark, source_dir)
     codes = wh.expected_codes()
     return reduce(DataFrame.unionByName, [profiling.table_profile(wh.raw(d), d, codes) for d in DATASET_ORDER])
 
@@ -73,7 +73,7 @@ RAW_TABLE_PROFILE_SQL = "\nUNION ALL\n".join(_profile_sql(d) for d in DATASET_OR
 
 def area_code_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cleaned area codes of each dataset against the active registry."""
-    wh = Warehouse(spark, source_dir)
+    wh = Warehouse.open(spark, source_dir)
     codes = wh.expected_codes()
     return reduce(DataFrame.unionByName, [profiling.code_reconciliation(wh.raw(d), d, codes) for d in DATASET_ORDER])
 
@@ -90,7 +90,7 @@ AREA_CODE_RECONCILIATION_SQL = "\nUNION ALL\n".join(
 
 def monthly_coverage_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per dataset and area: month span, distinct months and months missing inside it."""
-    wh = Warehouse(spark, source_dir)
+    wh = Warehouse.open(spark, source_dir)
     return reduce(DataFrame.unionByName, [profiling.coverage_gaps(wh.raw(d), d) for d in DATASET_ORDER])
 
 
@@ -108,10 +108,10 @@ MONTHLY_COVERAGE_GAPS_SQL = "\nUNION ALL\n".join(
 
 def approx_raw_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sketch-based profile of each raw table: approximate distinct codes and measure quantiles."""
-    wh = Warehouse(spark, source_dir)
+    wh = Warehouse.open(spark, source_dir)
     return reduce(DataFrame.unionByName, [profiling.approx_profile(wh.raw(d), d) for d in DATASET_ORDER])
 
 
 def approx_intensity_quantiles_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of carbon intensity across areas, per month."""
-    return profiling.intensity_quantiles_by_month(Warehouse(spark, source_dir).fact())
+    return profiling.intensity_quantiles_by_month(Warehouse.open(spark, source_dir).stored_fact())

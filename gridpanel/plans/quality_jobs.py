@@ -11,12 +11,12 @@ from gridpanel.plans.warehouse import Warehouse
 
 def mart_test_suite(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every declared data test over all ten models, one row per check and column."""
-    return quality.mart_test_suite(Warehouse(spark, source_dir))
+    return quality.mart_test_suite(Warehouse.open(spark, source_dir))
 
 
 def energy_fact_rule_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Energy fact rows that break a business rule."""
-    return quality.energy_fact_rule_violations(Warehouse(spark, source_dir).fact())
+    return quality.energy_fact_rule_violations(Warehouse.open(spark, source_dir).stored_fact())
 
 
 ENERGY_FACT_RULE_VIOLATIONS_SQL = with_layers(
@@ -34,7 +34,7 @@ ENERGY_FACT_RULE_VIOLATIONS_SQL = with_layers(
 
 def forecast_rule_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stored forecast rows whose prediction or errors disagree with a recomputation."""
-    wh = Warehouse(spark, source_dir)
+    wh = Warehouse.open(spark, source_dir)
     return quality.forecast_rule_violations(wh.stored("fct_carbon_intensity_forecast"), wh.stored("fct_country_monthly_energy"))
 
 
@@ -61,8 +61,9 @@ FORECAST_RULE_VIOLATIONS_SQL = with_layers(
 
 def grain_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Repeated grain values in staged, rolled-up and fact models."""
-    wh = Warehouse(spark, source_dir)
-    fact = wh.fact()
+    wh = Warehouse.open(spark, source_dir)
+    wh.store_current()
+    fact = wh.stored_fact()
     models = {
         "stg_electricity_generation": wh.staged("generation"),
         "stg_electricity_demand": wh.staged("demand"),
@@ -71,7 +72,7 @@ def grain_violations(spark: SparkSession, source_dir: str) -> DataFrame:
         "int_generation_monthly": wh.generation_rollup(),
         "int_emissions_monthly": wh.emissions_rollup(),
         "fct_country_monthly_energy": fact,
-        "fct_carbon_intensity_forecast": wh.forecast_fact(fact),
+        "fct_carbon_intensity_forecast": wh.stored_forecast(),
     }
     return quality.grain_violations(models)
 
@@ -101,9 +102,8 @@ GRAIN_VIOLATIONS_SQL = with_layers(
 
 def forecast_relationship_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Forecast rows whose area or month is missing from its dimension."""
-    wh = Warehouse(spark, source_dir)
-    fact = wh.fact()
-    return quality.forecast_relationship_failures(wh.forecast_fact(fact), wh.dim_country(), wh.dim_month(fact))
+    wh = Warehouse.open(spark, source_dir)
+    return quality.forecast_relationship_failures(wh.stored_forecast(), wh.stored("dim_country"), wh.stored("dim_month"))
 
 
 FORECAST_RELATIONSHIP_CHECK_SQL = with_layers(
@@ -118,7 +118,7 @@ FORECAST_RELATIONSHIP_CHECK_SQL = with_layers(
 
 def missing_emissions_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Energy-fact area-months whose total emissions are missing."""
-    fact = Warehouse(spark, source_dir).fact()
+    fact = Warehouse.open(spark, source_dir).stored_fact()
     return fact.where(F.col("total_emissions_mtco2").isNull()).select(
         "country_code", "month", "demand_twh", "carbon_intensity_gco2_per_kwh", "total_emissions_mtco2"
     )

@@ -3,16 +3,18 @@
 raw extracts -> current records -> staged views -> monthly rollups -> fact
                                                                    -> dimensions, forecast fact
 
-Everything up to the marts stays lazy, so Catalyst sees raw to mart as one
-plan: filters and column pruning reach the Parquet scans, and the whole
-chain runs as a handful of shuffles. ``stored_*`` methods write a mart as a
-table under the session's shared checkpoint folder and read it back, which
-cuts lineage where a job reuses a mart many times.
+Layers up to the marts are lazy DataFrames, so Catalyst sees raw to mart
+as one plan: filters and column pruning reach the Parquet scans. Marts and
+the four current record sets are written once as tables under the shared
+checkpoint folder and read back, which cuts lineage and lets every later
+job of the application read them, as analysis reads stored marts.
 """
 
 from __future__ import annotations
 
-from functools import cached_property
+import hashlib
+import os
+import threading
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -24,6 +26,31 @@ from gridpanel.sources import sinks, tables
 
 DATASET_ORDER = ("generation", "demand", "emissions", "intensity")
 
+FACT = "fct_country_monthly_energy"
+FORECAST = "fct_carbon_intensity_forecast"
+
+_SHARED: dict[tuple, "Warehouse"] = {}
+_LOCK = threading.RLock()
+
+
+def source_fingerprint(spark: SparkSession, source_dir: str) -> str:
+    """Identity of the input tables: path, size and modification time of every file.
+
+    Local folders are listed directly; any other URI through Spark's
+    ``binaryFile`` listing, which reads no file content.
+    """
+    entries = []
+    if os.path.isdir(source_dir):
+        for base, _dirs, files in os.walk(source_dir):
+            for f in sorted(files):
+                st = os.stat(os.path.join(base, f))
+                entries.append(f"{os.path.join(base, f)}:{st.st_size}:{st.st_mtime_ns}")
+    else:
+        listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(source_dir)
+        for r in listing.select("path", "length", "modificationTime").collect():
+            entries.append(f"{r.path}:{r.length}:{r.modificationTime}")
+    return hashlib.sha1("\n".join(sorted(entries)).encode()).hexdigest()[:16]
+
 
 class Warehouse:
     def __init__(self, spark: SparkSession, source_dir: str, cfg: PanelConfig = DEFAULTS):
@@ -33,6 +60,21 @@ class Warehouse:
         self._stored: dict[str, DataFrame] = {}
         self._folder: str | None = None
 
+    @classmethod
+    def open(cls, spark: SparkSession, source_dir: str, cfg: PanelConfig = DEFAULTS) -> "Warehouse":
+        """The warehouse of ``source_dir`` shared by the jobs of this application.
+
+        Stored tables are written once per input fingerprint and reused; a
+        changed input gets a new warehouse.
+        """
+        path = os.path.abspath(source_dir) if os.path.isdir(source_dir) else source_dir
+        key = (id(spark), path, source_fingerprint(spark, source_dir), cfg)
+        with _LOCK:
+            wh = _SHARED.get(key)
+            if wh is None:
+                wh = _SHARED[key] = cls(spark, source_dir, cfg)
+        return wh
+
     # Inputs -----------------------------------------------------------------
     def raw(self, dataset: str) -> DataFrame:
         return tables.read_raw(self.spark, self.source_dir, dataset)
@@ -49,23 +91,12 @@ class Warehouse:
 
     # Layers -----------------------------------------------------------------
     def current(self, dataset: str) -> DataFrame:
+        """Current records: the stored table once written, else the lazy merge."""
         stored = self._stored.get(f"current_{dataset}")
         if stored is not None:
             return stored
         return current_records(self.raw(dataset), dataset)
 
-    def store_current(self) -> dict[str, int]:
-        """Write the four current record sets once; later layers read them back."""
-        rows = {}
-        for d in DATASET_ORDER:
-            name = f"current_{d}"
-            if name not in self._stored:
-                path = f"{self.folder}/{name}"
-                self._stored[name], rows[d] = sinks.write_and_reload(
-                    self.spark, current_records(self.raw(d), d), path
-                )
-        return rows
-
     def staged(self, dataset: str) -> DataFrame:
         return staged(self.current(dataset), dataset)
 
@@ -76,6 +107,7 @@ class Warehouse:
         return rollups.emissions_monthly(self.staged("emissions"), self.cfg)
 
     def fact(self) -> DataFrame:
+        """The energy fact as a plan over the current records."""
         return marts.country_monthly_energy(
             self.staged("demand"), self.generation_rollup(), self.emissions_rollup(), self.staged("intensity")
         )
@@ -89,7 +121,7 @@ class Warehouse:
     def forecast_fact(self, fact: DataFrame | None = None) -> DataFrame:
         return marts.persistence_forecast(fact if fact is not None else self.fact(), self.cfg)
 
-    # Stored marts -----------------------------------------------------------
+    # Stored tables ----------------------------------------------------------
     @property
     def folder(self) -> str:
         if self._folder is None:
@@ -97,22 +129,39 @@ class Warehouse:
         return self._folder
 
     def store(self, name: str, df: DataFrame) -> DataFrame:
-        """Write ``df`` as table ``name`` of this warehouse and return the stored copy."""
-        stored, _ = sinks.write_and_reload(self.spark, df, f"{self.folder}/{name}")
+        """Write ``df`` as table ``name`` of this warehouse and keep the stored copy."""
+        stored, rows = sinks.write_and_reload(self.spark, df, f"{self.folder}/{name}")
         self._stored[name] = stored
+        self._stored[f"_rows_{name}"] = rows
         return stored
 
+    def rows_written(self, name: str) -> int:
+        return self._stored[f"_rows_{name}"]
+
+    def store_current(self) -> dict[str, int]:
+        """Write the four current record sets once; later layers read them back."""
+        with _LOCK:
+            for d in DATASET_ORDER:
+                if f"current_{d}" not in self._stored:
+                    self.store(f"current_{d}", current_records(self.raw(d), d))
+        return {d: self.rows_written(f"current_{d}") for d in DATASET_ORDER}
+
     def stored(self, name: str) -> DataFrame:
-        if name not in self._stored:
-            builders = {
-                "fct_country_monthly_energy": self.fact,
-                "dim_country": self.dim_country,
-                "dim_month": lambda: self.dim_month(self.stored("fct_country_monthly_energy")),
-                "fct_carbon_intensity_forecast": lambda: self.forecast_fact(self.stored("fct_country_monthly_energy")),
-            }
-            self.store(name, builders[name]())
+        """A stored mart, built on first use from the stored current records."""
+        with _LOCK:
+            if name not in self._stored:
+                self.store_current()
+                builders = {
+                    FACT: self.fact,
+                    "dim_country": self.dim_country,
+                    "dim_month": lambda: self.dim_month(self.stored(FACT)),
+                    FORECAST: lambda: self.forecast_fact(self.stored(FACT)),
+                }
+                self.store(name, builders[name]())
         return self._stored[name]
 
-    @cached_property
     def stored_fact(self) -> DataFrame:
-        return self.stored("fct_country_monthly_energy")
+        return self.stored(FACT)
+
+    def stored_forecast(self) -> DataFrame:
+        return self.stored(FORECAST)

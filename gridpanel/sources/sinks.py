@@ -9,16 +9,20 @@ from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
 
 def output_root(spark: SparkSession) -> str:
-    """Shared folder for written tables: the session's checkpoint directory.
+    """Shared folder for written tables and checkpoints.
 
-    On a cluster this is the shared folder named by ``spark.checkpoint.dir``;
-    nothing is ever written to a machine-local temporary folder.
+    This is the folder the cluster names in ``spark.checkpoint.dir``. Only
+    when the session has none, a folder under the session's warehouse
+    directory (``spark.sql.warehouse.dir``, shared storage on a cluster) is
+    taken and registered as the checkpoint directory. Nothing is written to
+    a machine-local temporary folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/gridpanel-checkpoints"
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 

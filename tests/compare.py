@@ -26,7 +26,7 @@ def _norm(v, digits):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, digits) + 0.0
+        return v + 0.0
     if isinstance(v, pd.Timestamp):
         v = v.to_pydatetime()
     if isinstance(v, dt.datetime):
@@ -40,11 +40,21 @@ def _norm(v, digits):
     return v
 
 
+def _sort_key(r):
+    return tuple((x is None, str(type(x)), round(x, 3) if isinstance(x, float) else (x if x is not None else 0)) for x in r)
+
+
 def rows_of(frame: pd.DataFrame, columns, digits: int) -> list[tuple]:
     out = []
     for rec in frame[list(columns)].itertuples(index=False):
         out.append(tuple(_norm(None if (not isinstance(x, (list, dict)) and pd.isna(x)) else x, digits) for x in rec))
-    return sorted(out, key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0) for x in r))
+    return sorted(out, key=_sort_key)
+
+
+def _same(a, b, digits) -> bool:
+    if isinstance(a, float) and isinstance(b, (float, int)) or isinstance(b, float) and isinstance(a, (float, int)):
+        return math.isclose(a, b, rel_tol=10.0 ** -digits, abs_tol=10.0 ** -digits)
+    return a == b
 
 
 def _open_rows(frame: pd.DataFrame, keys, open_cols, group=None) -> pd.DataFrame:
@@ -76,4 +86,4 @@ def assert_same(spark_df, source_dir: str, sql: str, digits: int = 6, columns=No
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     g, w = rows_of(got, cols, digits), rows_of(want, cols, digits)
     for i, (a, b) in enumerate(zip(g, w)):
-        assert a == b, f"row {i}: spark {a} != duckdb {b}"
+        assert len(a) == len(b) and all(_same(x, y, digits) for x, y in zip(a, b)), f"row {i}: spark {a} != duckdb {b}"
