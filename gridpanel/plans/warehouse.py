@@ -135,6 +135,13 @@ class Warehouse:
         self._stored[f"_rows_{name}"] = rows
         return stored
 
+    def stored_once(self, name: str, build) -> DataFrame:
+        """Table ``name`` written from ``build()`` on first use, then reused."""
+        with _LOCK:
+            if name not in self._stored:
+                self.store(name, build())
+        return self._stored[name]
+
     def rows_written(self, name: str) -> int:
         return self._stored[f"_rows_{name}"]
 
