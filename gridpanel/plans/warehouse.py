@@ -59,6 +59,8 @@ class Warehouse:
         self.cfg = cfg
         self._stored: dict[str, DataFrame] = {}
         self._folder: str | None = None
+        # Model-sized results kept for later jobs (fitted models, search tables).
+        self.extras: dict[str, object] = {}
 
     @classmethod
     def open(cls, spark: SparkSession, source_dir: str, cfg: PanelConfig = DEFAULTS) -> "Warehouse":
