@@ -53,15 +53,25 @@ LAYERS_CTE = f"""
                     FROM cur_emissions WHERE is_aggregate_entity = false AND is_aggregate_series = false),
   stg_intensity AS (SELECT country_name, country_code, month, carbon_intensity_gco2_per_kwh
                     FROM cur_intensity WHERE is_aggregate_entity = false),
-  int_generation AS (
+  int_generation0 AS (
     SELECT country_name, country_code, month,
       sum(CASE WHEN energy_source IN ('Bioenergy', 'Hydro', 'Other renewables', 'Solar', 'Wind') THEN generation_twh ELSE 0 END) AS renewable_generation_twh,
       sum(CASE WHEN energy_source IN ('Coal', 'Gas', 'Other fossil') THEN generation_twh ELSE 0 END) AS fossil_generation_twh,
       sum(CASE WHEN energy_source = 'Nuclear' THEN generation_twh ELSE 0 END) AS nuclear_generation_twh,
       sum(CASE WHEN energy_source = 'Net imports' THEN generation_twh ELSE 0 END) AS net_imports_twh,
-      sum(CASE WHEN energy_source <> 'Net imports' THEN generation_twh ELSE 0 END) AS domestic_generation_twh,
+      sum(CASE WHEN energy_source NOT IN ('Bioenergy', 'Hydro', 'Other renewables', 'Solar', 'Wind', 'Coal', 'Gas',
+          'Other fossil', 'Nuclear', 'Net imports') THEN generation_twh ELSE 0 END) AS other_twh,
+      sum(CASE WHEN energy_source <> 'Net imports' THEN generation_twh ELSE 0 END) AS domestic_direct,
       sum(generation_twh) AS electricity_supply_twh
     FROM stg_generation GROUP BY country_name, country_code, month),
+  int_generation AS (
+    SELECT country_name, country_code, month, renewable_generation_twh, fossil_generation_twh, nuclear_generation_twh,
+      net_imports_twh,
+      CASE WHEN domestic_direct IS NOT NULL
+           THEN renewable_generation_twh + fossil_generation_twh + nuclear_generation_twh + other_twh END
+        AS domestic_generation_twh,
+      electricity_supply_twh
+    FROM int_generation0),
   int_emissions AS (
     SELECT country_name, country_code, month,
       sum(CASE WHEN energy_source IN ('Bioenergy', 'Hydro', 'Other renewables', 'Solar', 'Wind') THEN emissions_mtco2 ELSE 0 END) AS renewable_emissions_mtco2,

@@ -27,3 +27,18 @@ def test_model_matches_reference(spark, request, folder, name, sql):
     source = request.getfixturevalue(folder)
     df = getattr(mj, name)(spark, source)
     assert_same(df, source, sql)
+
+
+def test_single_category_share_is_exactly_100(spark):
+    from gridpanel.operators import rollups
+
+    # Made-up rows: an all-fossil area-month whose values add up differently in different orders.
+    rows = [("X", "XX", "2024-01-01", "Coal", 0.1), ("X", "XX", "2024-01-01", "Gas", 0.2),
+            ("X", "XX", "2024-01-01", "Other fossil", 0.7), ("X", "XX", "2024-01-01", "Wind", 0.0),
+            ("Y", "YY", "2024-01-01", "Wind", None), ("Y", "YY", "2024-01-01", "Coal", None)]
+    df = spark.createDataFrame(rows, "country_name string, country_code string, month string, energy_source string, "
+                                     "generation_twh double")
+    out = {r.country_code: r for r in rollups.generation_monthly(df).collect()}
+    assert out["XX"].domestic_generation_twh == out["XX"].fossil_generation_twh
+    # Every domestic row NULL: domestic generation is NULL, the category sums are 0.
+    assert out["YY"].domestic_generation_twh is None and out["YY"].renewable_generation_twh == 0.0
