@@ -15,5 +15,8 @@ def safe_ratio(num: Column | str, den: Column | str) -> Column:
 
 
 def pct_of(part: Column | str, whole: Column | str) -> Column:
-    """100 * part / whole with the NULL rules of :func:`safe_ratio`."""
-    return F.try_divide(F.lit(100.0) * _c(part), _c(whole))
+    """100 * part / whole with the NULL rules of :func:`safe_ratio`.
+
+    The ratio is taken first, so a part equal to the whole gives exactly 100.
+    """
+    return F.try_divide(_c(part), _c(whole)) * F.lit(100.0)

@@ -85,10 +85,10 @@ LAYERS_CTE = f"""
       g.domestic_generation_twh, g.electricity_supply_twh,
       e.renewable_emissions_mtco2, e.fossil_emissions_mtco2, e.nuclear_emissions_mtco2, e.total_emissions_mtco2,
       i.carbon_intensity_gco2_per_kwh,
-      100.0 * g.renewable_generation_twh / nullif(g.domestic_generation_twh, 0) AS renewable_share_pct,
-      100.0 * g.fossil_generation_twh / nullif(g.domestic_generation_twh, 0) AS fossil_share_pct,
-      100.0 * g.nuclear_generation_twh / nullif(g.domestic_generation_twh, 0) AS nuclear_share_pct,
-      100.0 * g.net_imports_twh / nullif(d.demand_twh, 0) AS net_import_dependence_pct,
+      g.renewable_generation_twh / nullif(g.domestic_generation_twh, 0) * 100.0 AS renewable_share_pct,
+      g.fossil_generation_twh / nullif(g.domestic_generation_twh, 0) * 100.0 AS fossil_share_pct,
+      g.nuclear_generation_twh / nullif(g.domestic_generation_twh, 0) * 100.0 AS nuclear_share_pct,
+      g.net_imports_twh / nullif(d.demand_twh, 0) * 100.0 AS net_import_dependence_pct,
       g.electricity_supply_twh - d.demand_twh AS supply_demand_gap_twh
     FROM stg_demand d
     LEFT JOIN int_generation g ON g.country_code = d.country_code AND g.month = d.month
