@@ -163,14 +163,21 @@ def _soft(x: float, t: float) -> float:
 
 def coordinate_descent(g: np.ndarray, c: np.ndarray, l1: float, l2: float, beta0=None,
                        tol: float = 1e-10, max_sweeps: int = 50000) -> np.ndarray:
-    """Minimise 1/2 b'Gb - c'b + l1 |b|_1 + l2/2 |b|^2 by cyclic coordinate descent."""
+    """Minimise 1/2 b'Gb - c'b + l1 |b|_1 + l2/2 |b|^2 by cyclic coordinate descent.
+
+    Active-set cycling: after a full sweep, only the nonzero coordinates are
+    swept until they settle, then one full sweep confirms the optimum (or
+    brings new coordinates in).
+    """
     k = len(c)
     beta = np.zeros(k) if beta0 is None else beta0.copy()
     r = c - g @ beta
     diag = np.diag(g) + l2
+    full = True
+    order = list(range(k))
     for _ in range(max_sweeps):
         biggest = 0.0
-        for j in range(k):
+        for j in order:
             if diag[j] <= 0.0:
                 continue
             old = beta[j]
@@ -179,8 +186,12 @@ def coordinate_descent(g: np.ndarray, c: np.ndarray, l1: float, l2: float, beta0
                 r -= g[:, j] * (new - old)
                 beta[j] = new
                 biggest = max(biggest, abs(new - old))
-        if biggest <= tol * max(1.0, float(np.max(np.abs(beta)))):
+        settled = biggest <= tol * max(1.0, float(np.max(np.abs(beta))))
+        if full and settled:
             break
+        if full or settled:
+            full = settled
+            order = list(range(k)) if full else [int(j) for j in np.flatnonzero(beta)]
     return beta
 
 
