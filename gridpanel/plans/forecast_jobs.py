@@ -11,11 +11,9 @@ from __future__ import annotations
 
 import itertools
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from gridpanel.config import DEFAULTS
 from gridpanel.operators import features as ft
 from gridpanel.operators import linear, trees
 from gridpanel.operators.metrics import regression_metrics, score_columns

@@ -10,7 +10,6 @@ from gridpanel.config import DEFAULTS
 from gridpanel.operators.current import late_revisions, scope_extract
 from gridpanel.plans.reference_sql import current_cte, with_layers
 from gridpanel.plans.warehouse import Warehouse
-from gridpanel.sources import sinks
 
 log = logging.getLogger(__name__)
 

@@ -7,7 +7,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from gridpanel.operators import profiling
-from gridpanel.plans.reference_sql import with_layers
 from gridpanel.plans.warehouse import DATASET_ORDER, Warehouse
 
 _RAW = {

@@ -45,11 +45,11 @@ LAYERS_CTE = f"""
   cur_demand AS ({current_cte("demand")}),
   cur_emissions AS ({current_cte("emissions")}),
   cur_intensity AS ({current_cte("intensity")}),
-  stg_generation AS (SELECT country_name, country_code, month, energy_source, generation_twh
+  stg_generation AS (SELECT country_name, country_code, month, energy_source, generation_twh, share_of_generation_pct
                      FROM cur_generation WHERE is_aggregate_entity = false AND is_aggregate_series = false),
   stg_demand AS (SELECT country_name, country_code, month, demand_twh
                  FROM cur_demand WHERE is_aggregate_entity = false),
-  stg_emissions AS (SELECT country_name, country_code, month, energy_source, emissions_mtco2
+  stg_emissions AS (SELECT country_name, country_code, month, energy_source, emissions_mtco2, share_of_emissions_pct
                     FROM cur_emissions WHERE is_aggregate_entity = false AND is_aggregate_series = false),
   stg_intensity AS (SELECT country_name, country_code, month, carbon_intensity_gco2_per_kwh
                     FROM cur_intensity WHERE is_aggregate_entity = false),

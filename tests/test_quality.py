@@ -13,6 +13,7 @@ CASES = [
     ("grain_violations", qj.GRAIN_VIOLATIONS_SQL),
     ("forecast_relationship_check", qj.FORECAST_RELATIONSHIP_CHECK_SQL),
     ("missing_emissions_rows", qj.MISSING_EMISSIONS_ROWS_SQL),
+    ("mart_test_suite", qj.MART_TEST_SUITE_SQL),
 ]
 
 
