@@ -16,7 +16,7 @@ def mart_test_suite(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _suite_sql() -> str:
     models = {
-        # model name: (reference view, columns, not-null columns)
+        # model name: (reference view, columns)
         "stg_electricity_generation": ("stg_generation", ["country_name", "country_code", "month", "energy_source",
                                                           "generation_twh", "share_of_generation_pct"]),
         "stg_electricity_demand": ("stg_demand", ["country_name", "country_code", "month", "demand_twh"]),

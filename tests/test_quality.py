@@ -37,6 +37,7 @@ def test_suite_shape(spark, sf001):
 
 
 def test_rules_three_valued(spark):
+    # Made-up fact rows for the test.
     rows = [
         ("A", 8.0, 100.0, 60.0, 30.0, 10.0, 1.0),   # clean
         ("B", -1.0, 100.0, 60.0, 30.0, 10.0, 1.0),  # demand <= 0

@@ -44,6 +44,7 @@ def test_export_round_trip(spark, sf001):
 
 def test_empty_mart_fails_before_writing(spark):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # Made-up dimension rows for the test.
     empty = spark.createDataFrame([], "country_code string, country_name string")
     full = spark.createDataFrame([("A", "x")], "country_code string, country_name string")
     with pytest.raises(RuntimeError):
