@@ -105,3 +105,23 @@ def document_outcomes(payloads: DataFrame) -> DataFrame:
         F.when(F.col("reason").isNull(), F.size("records")).otherwise(F.lit(0)).cast("bigint").alias("records"),
         "reason",
     )
+
+
+def land_payload_files(spark, paths) -> DataFrame:
+    """Landed files kept byte for byte: (path, length, modified, content as UTF-8 text).
+
+    Read through Spark's ``binaryFile`` source, one row per file, so files
+    are spread over tasks and never parsed on the way in. Zero-byte files
+    are skipped by Spark's file sources; :func:`missing_inputs` catches them.
+    """
+    files = spark.read.format("binaryFile").load(paths)
+    return files.select(
+        "path", "length", F.col("modificationTime").alias("modified"),
+        F.decode(F.col("content"), "UTF-8").alias("content"),
+    )
+
+
+def missing_inputs(spark, manifest: DataFrame, paths) -> DataFrame:
+    """Manifest rows (column ``path``) whose file is absent from the listing or empty."""
+    listing = spark.read.format("binaryFile").load(paths).select("path", "length").where(F.col("length") > 0)
+    return manifest.join(listing.select("path"), "path", "left_anti")
