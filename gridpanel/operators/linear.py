@@ -51,10 +51,15 @@ class LinearModel:
     weights: np.ndarray  # per raw feature
     area_effects: dict[str, float] = field(default_factory=dict)
 
-    def predict(self, area_col: str = "country_code") -> Column:
+    def predict_numeric(self) -> Column:
+        """Intercept plus the numeric features' part of the prediction."""
         expr = F.lit(float(self.intercept))
         for w, name in zip(self.weights, FEATURES):
             expr = expr + F.lit(float(w)) * F.col(name)
+        return expr
+
+    def predict(self, area_col: str = "country_code") -> Column:
+        expr = self.predict_numeric()
         if self.area_effects:
             flat = []
             for code, v in sorted(self.area_effects.items()):
@@ -236,3 +241,20 @@ def years_before(st: YearStats, month_cut) -> list[int]:
     if (month_cut.month, month_cut.day) != (1, 1):
         raise ValueError("linear statistics are kept by calendar year; cut on January 1st")
     return sorted(y for y in st.n if y < month_cut.year)
+
+
+def with_predictions(rows: DataFrame, models: dict[str, LinearModel]) -> tuple[DataFrame, dict[str, Column]]:
+    """Rows joined to one small table of area effects (an array per area, one slot per model).
+
+    Scoring many candidates this way needs one join with a table of one row
+    per training area, instead of a literal lookup per candidate.
+    """
+    names = list(models)
+    areas = sorted(set().union(*[m.area_effects for m in models.values()]))
+    data = [(a, [float(models[n].area_effects.get(a, 0.0)) for n in names]) for a in areas]
+    table = rows.sparkSession.createDataFrame(data, "country_code string, _effects array<double>")
+    joined = rows.join(table, "country_code", "left")
+    preds = {
+        n: models[n].predict_numeric() + F.coalesce(F.col("_effects")[i], F.lit(0.0)) for i, n in enumerate(names)
+    }
+    return joined, preds

@@ -137,7 +137,8 @@ def linear_penalty_sweep(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = Warehouse.open(spark, source_dir)
     models = linear.fit_many(_stats(wh), _train_years(wh), SWEEP_GRID)
     rows = split_frame(wh).where(F.col("split") == "validation").withColumnRenamed(ft.TARGET, "actual")
-    scores = _mae_sweep(rows, {s.label: m.predict() for s, m in models.items()})
+    joined, preds = linear.with_predictions(rows, {s.label: m for s, m in models.items()})
+    scores = _mae_sweep(joined, preds)
     data = [(s.family, float(s.alpha), s.l1_ratio, *scores[s.label]) for s in SWEEP_GRID]
     df = spark.createDataFrame(data, "family string, alpha double, l1_ratio double, mae double, rmse double, "
                                      "r_squared double")
@@ -162,8 +163,10 @@ def linear_grid_search(wh: Warehouse) -> DataFrame:
         years = [y for y in st.n if y < year]
         models = linear.fit_many(st, years, CV_LINEAR_GRID)
         fold_train, fold_valid = _fold_rows(wh, year)
-        preds = {s.label: m.predict() for s, m in models.items()}
-        v, t = _mae_sweep(fold_valid, preds), _mae_sweep(fold_train, preds)
+        labelled = {s.label: m for s, m in models.items()}
+        valid_rows, preds = linear.with_predictions(fold_valid, labelled)
+        train_rows, _ = linear.with_predictions(fold_train, labelled)
+        v, t = _mae_sweep(valid_rows, preds), _mae_sweep(train_rows, preds)
         for s in CV_LINEAR_GRID:
             cv[s].append(v[s.label][0])
             tr[s].append(t[s.label][0])
