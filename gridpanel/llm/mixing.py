@@ -75,8 +75,8 @@ def mix_sources(
     The end of that run is found digit by digit from grouped sums, so no leaf is sorted
     or gathered, however large.
     """
-    spark, names = docs.sparkSession, list(levels)
-    leaf = [F.coalesce(c.cast("string"), F.lit("")).alias(n) for n, c in levels.items()]
+    spark, names = docs.sparkSession, [f"level{i}" for i in range(len(levels))]
+    leaf = [F.coalesce(c.cast("string"), F.lit("")).alias(n) for n, c in zip(names, levels.values(), strict=True)]
     folder = run_folder(spark, "mixing")
     counted, _ = write_and_reload(spark, docs.select(*leaf, F.col(key).alias("key"), F.coalesce(tokens, F.lit(0)).cast("long").alias("tokens")), f"{folder}/counted")
     leaves, _ = write_and_reload(spark, counted.groupBy(*names).agg(F.sum("tokens").alias("tokens")), f"{folder}/leaves")

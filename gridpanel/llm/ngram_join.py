@@ -14,13 +14,13 @@ from gridpanel.llm.shingles import shingle_sets
 from gridpanel.sources.sinks import run_folder, write_and_reload
 
 #: Smallest hashes of a set by which documents meet. At a similarity of 0.75 two sets
-#: share none of them once in 4**48 pairs.
-MEETING_HASHES = 48
-#: A shingle in more documents is common. Documents meet at it only if over a third of
+#: share none of them once in 4**32 pairs.
+MEETING_HASHES = 32
+#: A shingle in more documents is common. Documents meet at it only if over a quarter of
 #: their meeting hashes are common; the others of a similar pair share rarer ones.
 COMMON = 300
 #: Documents of a tile that are compared in one block.
-BLOCK_ROWS = 2000
+BLOCK_ROWS = 5000
 
 
 def _bitmap(hashes: np.ndarray) -> bytes:
@@ -54,10 +54,11 @@ def profiles(docs: DataFrame, key: str, text: str, words: int) -> DataFrame:
 
 
 def _tiles(sets: DataFrame, similarity: float) -> DataFrame:
-    """Rows (key, band, id, weight): documents that may be similar share a key and a size band.
+    """Rows (key, band, visits, id, size, weight): documents that may be similar share a key and a size band.
 
-    A document belongs to the band of its size and to the next, and sizes of similar
-    pairs differ by less than a band. Keys with the same documents give one tile.
+    A document belongs to the band of its size and visits the next, and sizes of similar
+    pairs differ by less than a band. Visitors have met each other in their own band.
+    Keys with the same documents give one tile.
     """
     met = sets.select("id", "size", F.explode("least").alias("key"))
     shared = met.groupBy("key").agg(F.count("*").alias("docs"), F.bit_xor(F.xxhash64("id")).alias("who"), F.sum("size").alias("sizes")).where("docs > 1")
@@ -67,9 +68,9 @@ def _tiles(sets: DataFrame, similarity: float) -> DataFrame:
     typical = rows.groupBy("id").agg(F.sum("docs").alias("weight"))
     kept = shared.groupBy("docs", "who", "sizes").agg(F.min("key").alias("key")).select("key")
     rows = rows.join(kept, "key", "left_semi").join(common, "id", "left").join(typical, "id")
-    rows = rows.where((F.col("docs") <= COMMON) | (F.col("common") * 3 > F.least("size", F.lit(MEETING_HASHES))))
+    rows = rows.where((F.col("docs") <= COMMON) | (F.col("common") * 4 > F.least("size", F.lit(MEETING_HASHES))))
     band = F.floor(F.log("size") / F.log(F.lit(1.005 / similarity)))
-    return rows.select("key", F.explode(F.array(band, band + 1)).alias("band"), "id", "size", "weight")
+    return rows.select("key", F.posexplode(F.array(band, band + 1)).alias("visits", "band"), "id", "size", "weight")
 
 
 def _blocked(tiles: DataFrame) -> DataFrame:
@@ -80,7 +81,7 @@ def _blocked(tiles: DataFrame) -> DataFrame:
     return (
         tiles.join(counts, ["key", "band"]).withColumn("blocks", blocks).withColumn("own", own)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("key", "band", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"), (F.col("own") <= F.col("other")).alias("first"), "id", "size", "weight")
+        .select("key", "band", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"), (F.col("own") <= F.col("other")).alias("first"), (F.col("visits") == 1).alias("visits"), "id", "size", "weight")
     )
 
 
@@ -111,7 +112,7 @@ def _folded(bits: np.ndarray, width: int) -> np.ndarray:
     return np.bitwise_or.reduce(bits.reshape(len(bits), -1, width), axis=1).view(np.uint64)
 
 
-def _pairs(size: np.ndarray, bits: list[bytes], weight: np.ndarray, group: np.ndarray, first: np.ndarray, cross: bool, spanning: bool, similarity: float) -> Iterator[tuple[int, int]]:
+def _pairs(size: np.ndarray, bits: list[bytes], weight: np.ndarray, group: np.ndarray, first: np.ndarray, visits: np.ndarray, cross: bool, spanning: bool, similarity: float) -> Iterator[tuple[int, int]]:
     """Pairs of a tile that may be similar and lie in different groups.
 
     With ``spanning``, only as many as connect what may be connected, each document to
@@ -122,6 +123,8 @@ def _pairs(size: np.ndarray, bits: list[bytes], weight: np.ndarray, group: np.nd
     place[order] = np.arange(len(order))
     for at in order:
         others = np.flatnonzero((group != group[at]) & (spanning | (place > place[at])))
+        if visits[at]:
+            others = others[~visits[others]]
         if cross:
             others = others[first[others] != first[at]]
         if not len(others):
@@ -144,19 +147,19 @@ def candidates(tiles: DataFrame, sets: DataFrame, groups: DataFrame | None, simi
         mixed = rows.groupBy(*tile).agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least < most").select(*tile)
         rows = rows.join(mixed, tile, "left_semi")
     rows = rows.join(sets.select("id", "size", "bits"), ["id", "size"])
-    ordered = rows.select(F.xxhash64(*tile).alias("tile"), (F.col("one") != F.col("two")).alias("cross"), "first", "id", "group", "size", "weight", "bits")
+    ordered = rows.select(F.xxhash64(*tile).alias("tile"), (F.col("one") != F.col("two")).alias("cross"), "first", "visits", "id", "group", "size", "weight", "bits")
     ordered = ordered.repartition("tile").sortWithinPartitions("tile", "id")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _whole_tiles(batches):
             tile_ = table.column("tile").to_numpy()
             borders = np.concatenate([[0], np.flatnonzero(tile_[1:] != tile_[:-1]) + 1, [len(tile_)]])
-            columns = {n: table.column(n).to_numpy(zero_copy_only=False) for n in ("cross", "first", "id", "group", "size", "weight")}
+            columns = {n: table.column(n).to_numpy(zero_copy_only=False) for n in ("cross", "first", "visits", "id", "group", "size", "weight")}
             bits, ones, twos = table.column("bits").to_pylist(), [], []
             for start, end in zip(borders[:-1], borders[1:], strict=True):
                 if end - start > 1:
                     own = {n: c[start:end] for n, c in columns.items()}
-                    for a, b in _pairs(own["size"], bits[start:end], own["weight"], own["group"], own["first"], bool(own["cross"][0]), spanning, similarity):
+                    for a, b in _pairs(own["size"], bits[start:end], own["weight"], own["group"], own["first"], own["visits"], bool(own["cross"][0]), spanning, similarity):
                         ones.append(own["id"][a])
                         twos.append(own["id"][b])
             yield pa.RecordBatch.from_arrays([pa.array(ones, pa.int64()), pa.array(twos, pa.int64())], names=["one", "two"])
