@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
 from gridpanel.llm.chunks import text_bytes
+from gridpanel.llm.vectors import sampled
 from gridpanel.sources.sinks import run_folder, write_and_reload
 
 #: Byte trigrams are hashed to so many values.
@@ -42,8 +43,8 @@ def learn_languages(docs: DataFrame, text: str, declared: str, sample: int) -> t
 
     The last column stands for texts in no known language: every trigram is as likely.
     """
-    known = docs.select(F.col(declared).cast("string").alias("language"), F.col(text).cast("string").alias("text")).where("language IS NOT NULL AND length(text) > 2")
-    rows = known.orderBy(F.xxhash64("text")).limit(sample)
+    labelled = docs.select(F.col(declared).alias("language"), F.col(text).alias("text")).where("language IS NOT NULL")
+    rows = sampled(labelled, sample).where("length(text) > 2")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}

@@ -11,6 +11,8 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
+from gridpanel.llm.vectors import sampled
+
 #: Elements that start a new block of text.
 BLOCKS = frozenset(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
@@ -132,9 +134,8 @@ def count_labelled(page: str) -> tuple[Counter, Counter]:
 
 
 def learn_weights(pages: DataFrame, text: str = "html", sample: int = 2000) -> dict[str, float]:
-    """Scores of words and tags from up to ``sample`` pages whose markup delimits the article."""
-    marked = pages.select(F.col(text).alias("page")).where(F.lower("page").rlike("<(article|main)[ >]"))
-    chosen = marked.orderBy(F.xxhash64("page")).limit(sample)
+    """Scores of words and tags from those of up to ``sample`` pages whose markup delimits the article."""
+    chosen = sampled(pages.select(F.col(text).cast("string").alias("page")), sample).where("page IS NOT NULL")
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         inside, outside = Counter(), Counter()

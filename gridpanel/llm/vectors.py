@@ -18,7 +18,13 @@ def matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1) if len(column) else np.zeros((0, 0))
 
 
+def sampled(rows: DataFrame, size: int) -> DataFrame:
+    """Up to ``size`` rows spread over a table; all rows of a smaller one."""
+    total = rows.count()
+    return rows if total <= size else rows.sample(0.9 * size / total, seed=0).limit(size)
+
+
 def sample_matrix(rows: DataFrame, vector: str, size: int) -> np.ndarray:
-    """Up to ``size`` vectors, the same ones on every run."""
-    taken = rows.select(vector).orderBy(F.xxhash64(vector)).limit(size).toArrow()
+    """Up to ``size`` vectors as a matrix."""
+    taken = sampled(rows.select(vector), size).toArrow()
     return matrix(taken.column(0).combine_chunks())
