@@ -1,52 +1,68 @@
 """Resumable incremental refresh of the current generation records.
 
-Raw extracts are applied in batches in ``extracted_at`` order; a batch is
-all extracts of one calendar period (a month by default). After each batch
-the new current table is committed as a version (see
-``gridpanel.streaming.versioned``). A run may stop after or inside any
-batch; a restart resumes after the last committed batch and ends in
-exactly the table of one uninterrupted full merge. A run with no new
-extracts changes nothing.
+Only files that no earlier run has applied are read. They are applied in
+batches; after each batch the new current table is committed as a version (see
+``gridpanel.streaming.versioned``), and then its files are noted. Merging is
+idempotent and independent of order, so a run may stop anywhere: a restart
+applies at most one batch again and ends in exactly the table of one
+uninterrupted full merge. Late extracts and those of a month that was already
+seen count like any other. A run with no new files changes nothing.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.utils import AnalysisException
 
-from gridpanel.plans.warehouse import Warehouse, source_fingerprint
+from gridpanel.config import RAW_TABLES
+from gridpanel.plans.warehouse import source_id
 from gridpanel.sources import sinks
+from gridpanel.sources.schemas import RAW_SCHEMAS
+from gridpanel.sources.tables import table_path
 from gridpanel.streaming.upsert import merge_batch
 from gridpanel.streaming.versioned import VersionedTable
 
+FILES_SCHEMA = "path string, size long, modified timestamp"
+
+
+def _files(raw: DataFrame) -> DataFrame:
+    """Files of a table: path, size and modification time. No data column is read."""
+    meta = F.col("_metadata")
+    return raw.select(meta["file_path"].alias("path"), meta["file_size"].alias("size"), meta["file_modification_time"].alias("modified")).distinct()
+
 
-def _batch_id(period: dt.datetime) -> int:
-    return int(period.strftime("%Y%m%d%H%M%S"))
+def _applied(spark: SparkSession, folder: str) -> DataFrame:
+    try:
+        return spark.read.schema(FILES_SCHEMA).parquet(folder)
+    except AnalysisException:
+        return spark.createDataFrame([], FILES_SCHEMA)
 
 
 def incremental_refresh(
-    spark: SparkSession, raw: DataFrame, state_dir: str, unit: str = "month", dataset: str = "generation",
-    before_commit=None,
+    spark: SparkSession, path: str, state_dir: str, dataset: str = "generation", files_per_batch: int = 1000, before_commit=None,
 ) -> DataFrame:
-    """Apply every period of extracts not yet committed; return the committed current table.
+    """Apply every file of the table at ``path`` not yet applied; return the committed current table.
 
+    The table may only grow by whole files. If a file that was applied is gone or
+    changed, the refresh fails, as its records can't be taken back.
     ``before_commit(batch)`` runs after a version is written and before it is
     committed; a stop there is the worst case a restart must absorb.
     """
-    table = VersionedTable(spark, state_dir)
-    last = table.last_commit()
-    period = F.date_trunc(unit, F.col("extracted_at"))
-    keyed = raw.withColumn("_period", period)
-    # One row per period of the extract calendar: bounded by the time span, not by the data.
-    periods = [r._period for r in keyed.select("_period").distinct().orderBy("_period").collect()]
+    table, noted = VersionedTable(spark, state_dir), f"{state_dir}/applied"
+    found = _files(spark.read.schema(RAW_SCHEMAS[dataset]).parquet(path))
+    lost = _applied(spark, noted).join(found, ["path", "size", "modified"], "left_anti").first()
+    if lost is not None:
+        raise RuntimeError(f"{lost.path} was applied and has since been changed or removed")
     current = table.latest()
-    for p in periods:
-        batch = _batch_id(p)
-        if last is not None and batch <= last[0]:
-            continue
-        merged = merge_batch(current, keyed.where(F.col("_period") == F.lit(p)).drop("_period"), dataset)
-        current = table.commit(batch, merged, before_commit)
+    while True:
+        batch = found.join(_applied(spark, noted), ["path"], "left_anti").orderBy("modified", "path").limit(files_per_batch).collect()
+        if not batch:
+            break
+        last = table.last_commit()
+        number = 0 if last is None else last[0] + 1
+        rows = spark.read.schema(RAW_SCHEMAS[dataset]).parquet(*(f.path for f in batch))
+        current = table.commit(number, merge_batch(current, rows, dataset), before_commit)
+        spark.createDataFrame(batch, FILES_SCHEMA).coalesce(1).write.mode("append").parquet(noted)
     if current is None:
         raise RuntimeError("no extracts to apply")
     return current
@@ -54,6 +70,5 @@ def incremental_refresh(
 
 def resume_raw_refresh_after_stop(spark: SparkSession, source_dir: str) -> DataFrame:
     """Incrementally refresh the current generation records, resuming any stopped earlier run."""
-    wh = Warehouse.open(spark, source_dir)
-    state = f"{sinks.output_root(spark)}/gridpanel/refresh/{source_fingerprint(spark, source_dir)}/generation"
-    return incremental_refresh(spark, wh.raw("generation"), state)
+    state = f"{sinks.output_root(spark)}/gridpanel/refresh/{source_id(source_dir)}/generation"
+    return incremental_refresh(spark, table_path(source_dir, RAW_TABLES["generation"]), state)

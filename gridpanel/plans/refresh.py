@@ -8,6 +8,7 @@ SOURCE_DIR [PUBLISH_ROOT]`` runs it and exits non-zero when a stage fails.
 
 from __future__ import annotations
 
+import logging
 import sys
 from functools import reduce
 
@@ -18,6 +19,8 @@ from gridpanel.operators import profiling, quality
 from gridpanel.plans.warehouse import DATASET_ORDER, FACT, FORECAST, Warehouse
 from gridpanel.sources import exports, sinks
 
+log = logging.getLogger(__name__)
+
 STAGES = ("load", "profile", "model", "test", "export", "publish")
 
 MARTS = ("dim_country", "dim_month", FACT, FORECAST)
@@ -35,20 +38,17 @@ def export_marts_csv(spark: SparkSession, source_dir: str, folder: str | None =
     return spark.createDataFrame(rows, "table_name string, rows bigint, columns int")
 
 
-def run_outputs(wh: Warehouse, export_folder: str | None = None) -> dict[str, tuple[DataFrame, str]]:
-    """Every output of a run by table name: raw, current, marts and (if written) CSV exports."""
-    out: dict[str, tuple[DataFrame, str]] = {}
+def run_outputs(wh: Warehouse) -> dict[str, tuple[DataFrame, tuple[str, ...] | None]]:
+    """Every output of a run by table name: raw, current, marts and their CSV exports with sort order."""
+    out: dict[str, tuple[DataFrame, tuple[str, ...] | None]] = {}
     for d in DATASET_ORDER:
-        out[RAW_TABLES[d]] = (wh.raw(d), "parquet")
+        out[RAW_TABLES[d]] = (wh.raw(d), None)
     for d in DATASET_ORDER:
-        out[f"current_{d}"] = (wh.current(d), "parquet")
+        out[f"current_{d}"] = (wh.current(d), None)
     for name in MARTS:
-        out[name] = (wh.stored(name), "parquet")
-    if export_folder:
-        for name in MARTS:
-            out[f"export_{name}"] = (
-                wh.spark.read.option("header", True).csv(f"{export_folder}/{name}"), "csv"
-            )
+        out[name] = (wh.stored(name), None)
+    for name in MARTS:
+        out[f"export_{name}"] = (wh.stored(name), exports.EXPORT_ORDER[name])
     return out
 
 
@@ -62,7 +62,7 @@ def publish_run_snapshot(
     folder = sinks.run_folder(spark, "export")
     exports.export_marts(exported_marts(wh), folder)
     target = target_root or sinks.run_folder(spark, "publish")
-    return exports.publish_snapshot(spark, run_outputs(wh, folder), target, prefix, run_id)
+    return exports.publish_snapshot(spark, run_outputs(wh), target, prefix, run_id)
 
 
 def run_monthly_refresh(spark: SparkSession, source_dir: str, publish_to: str | None = None) -> DataFrame:
@@ -70,7 +70,6 @@ def run_monthly_refresh(spark: SparkSession, source_dir: str, publish_to: str |
     wh = Warehouse.open(spark, source_dir)
     report: list[tuple[int, str, str, int | None]] = []
     failed = False
-    export_folder = None
 
     def stage(i: int, name: str, fn):
         nonlocal failed
@@ -80,6 +79,7 @@ def run_monthly_refresh(spark: SparkSession, source_dir: str, publish_to: str |
         try:
             ok, rows = fn()
         except Exception:
+            log.exception("stage %s failed", name)
             ok, rows = False, None
         report.append((i, name, "succeeded" if ok else "failed", rows))
         failed = failed or not ok
@@ -104,13 +104,11 @@ def run_monthly_refresh(spark: SparkSession, source_dir: str, publish_to: str |
         return total == 0, int(total)
 
     def export():
-        nonlocal export_folder
-        export_folder = sinks.run_folder(spark, "export")
-        rows = exports.export_marts(exported_marts(wh), export_folder)
+        rows = exports.export_marts(exported_marts(wh), sinks.run_folder(spark, "export"))
         return True, sum(r[1] for r in rows)
 
     def publish():
-        exports.publish_snapshot(spark, run_outputs(wh, export_folder), publish_to)
+        exports.publish_snapshot(spark, run_outputs(wh), publish_to)
         return True, None
 
     for i, (name, fn) in enumerate(

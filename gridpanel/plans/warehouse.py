@@ -52,6 +52,12 @@ def source_fingerprint(spark: SparkSession, source_dir: str) -> str:
     return hashlib.sha1("\n".join(sorted(entries)).encode()).hexdigest()[:16]
 
 
+def source_id(source_dir: str) -> str:
+    """Identity of a source folder, whatever it holds."""
+    path = source_dir if "://" in source_dir else os.path.abspath(source_dir)
+    return hashlib.sha1(path.rstrip("/").encode()).hexdigest()[:16]
+
+
 class Warehouse:
     def __init__(self, spark: SparkSession, source_dir: str, cfg: PanelConfig = DEFAULTS):
         self.spark = spark

@@ -17,7 +17,14 @@ EXPORT_ORDER = {
 DEFAULT_PREFIX = "energy-analytics"
 
 
-def write_csv(df: DataFrame, path: str, order_by, single_file: bool = False) -> int:
+# White space at the ends of a text is part of it.
+CSV_OPTIONS = {
+    "header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+    "dateFormat": "yyyy-MM-dd", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+}
+
+
+def write_csv(df: DataFrame, path: str, order_by, single_file: bool = False, mode: str = "overwrite") -> int:
     """Write ``df`` sorted as CSV with a header; returns data lines written.
 
     Quotes inside quoted fields are doubled, dates are ISO, NULL is an
@@ -29,15 +36,8 @@ def write_csv(df: DataFrame, path: str, order_by, single_file: bool = False) ->
     sorted_df = df.orderBy(*order_by)
     if single_file:
         sorted_df = sorted_df.coalesce(1)
-    (
-        sorted_df.observe(obs, F.count(F.lit(1)).alias("rows"))
-        .write.mode("overwrite")
-        .option("header", True)
-        .option("escape", '"')
-        .option("dateFormat", "yyyy-MM-dd")
-        .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
-        .csv(path)
-    )
+    writer = sorted_df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(mode)
+    writer.options(**CSV_OPTIONS).csv(path)
     return int(obs.get["rows"])
 
 
@@ -63,34 +63,44 @@ def default_run_id(now: dt.datetime | None = None) -> str:
     return now.astimezone(dt.timezone.utc).strftime("%Y%m%dT%H%M%SZ")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in any store that Spark reads."""
+    jvm = spark.sparkContext._jvm
+    found = jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found)
+
+
 def publish_snapshot(
     spark: SparkSession,
-    outputs: dict[str, tuple[DataFrame, str]],
+    outputs: dict[str, tuple[DataFrame, tuple[str, ...] | None]],
     target_root: str,
     prefix: str | None = None,
     run_id: str | None = None,
 ) -> DataFrame:
     """Write every output under ``<prefix>/runs/<run_id>/`` and ``<prefix>/latest/``.
 
-    ``outputs`` maps table names to (DataFrame, format). The run folder is
-    immutable: a table path that already exists fails the job
-    (``errorifexists``); latest is replaced. Returns the manifest.
+    ``outputs`` maps table names to (DataFrame, sort order); those with a sort order are
+    written as sorted CSV, the others as Parquet. The run folder is immutable: if any
+    of its table paths exists, the job fails before it writes anything. All run tables
+    are written before latest is replaced. Returns the manifest, whose paths start at
+    the prefix below ``target_root``.
     """
     if not outputs:
         raise RuntimeError("nothing to publish")
-    base = f"{target_root.rstrip('/')}/{clean_prefix(prefix)}"
+    root, base = target_root.rstrip("/"), clean_prefix(prefix)
     run = run_id or default_run_id()
+    taken = [name for name in outputs if path_exists(spark, f"{root}/{base}/runs/{run}/{name}")]
+    if taken:
+        raise RuntimeError(f"run {run} already holds: {', '.join(sorted(taken))}")
     manifest = []
-    for name, (df, fmt) in outputs.items():
-        for location, path, mode in (
-            ("run", f"{base}/runs/{run}/{name}", "errorifexists"),
-            ("latest", f"{base}/latest/{name}", "overwrite"),
-        ):
-            obs = Observation()
-            writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(mode)
-            if fmt == "csv":
-                writer.option("header", True).option("escape", '"').option("dateFormat", "yyyy-MM-dd").csv(path)
+    for location, folder, mode in (("run", f"{base}/runs/{run}", "errorifexists"), ("latest", f"{base}/latest", "overwrite")):
+        for name, (df, order) in outputs.items():
+            path = f"{folder}/{name}"
+            if order:
+                rows = write_csv(df, f"{root}/{path}", order, mode=mode)
             else:
-                writer.parquet(path)
-            manifest.append((name, location, path, int(obs.get["rows"])))
+                obs = Observation()
+                df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(mode).parquet(f"{root}/{path}")
+                rows = int(obs.get["rows"])
+            manifest.append((name, location, path, rows))
     return spark.createDataFrame(manifest, "table_name string, location string, path string, rows bigint")

@@ -1,12 +1,13 @@
 """Landed JSON documents: quarantine of bad documents and flattening of good ones.
 
 Each landed document is one JSON object whose ``data`` array holds the
-records. Documents are parsed once into Spark's VARIANT type, which keeps
-each value's JSON type, so a value of the wrong JSON type becomes NULL
-instead of being coerced (a number is never read as a name, a quoted
-number never as a measure). Parsing is per row and splits across tasks by
-document; a multi-line JSON file is not splittable, so parallelism comes
-from the number of documents.
+records. Each record is parsed into Spark's VARIANT type, which keeps each
+value's JSON type, so a value of the wrong JSON type becomes NULL instead of
+being coerced (a number is never read as a name, a quoted number never as a
+measure). Only single records have that type's size limit; a document may be
+larger. Where a record repeats a name, its last value counts. Parsing is per
+row and splits across tasks by document; a multi-line JSON file is not
+splittable, so parallelism comes from the number of documents.
 """
 
 from __future__ import annotations
@@ -48,27 +49,39 @@ def _typed_field(element: Column, name: str, dtype) -> Column:
     return F.when(ok, out).alias(name)
 
 
+def _is_json_object(content: Column) -> Column:
+    """Whether a text is one complete JSON object.
+
+    Spark's parser stops after the first value. So the text is tried as a field of an
+    object and as an element of an array: what follows a value can continue one of
+    them, but not both.
+    """
+    options = {"columnNameOfCorruptRecord": "broken", "allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
+
+    def broken(before: str, after: str) -> Column:
+        return F.from_json(F.concat(F.lit(before), content, F.lit(after)), "unread int, broken string", options)["broken"]
+
+    starts = F.regexp_like(content, F.lit(r"^[ \t\r\n]*\{"))
+    return starts & broken('{"value":', "}").isNull() & broken('{"values":[', "]}").isNull()
+
+
 def classify_documents(payloads: DataFrame) -> DataFrame:
-    """Add ``doc`` (parsed VARIANT), ``records`` (the data array) and ``reason``.
+    """Add ``records`` (the data array) and ``reason``.
 
     ``reason`` is NULL for a document that yields records; otherwise the
     first of 'missing', 'empty', 'malformed', 'no_data' that applies.
     """
     content = F.col("content")
-    doc = F.try_parse_json(content)
-    is_object = F.regexp_like(content, F.lit(r"^[ \t\r\n]*\{"))
-    records = F.try_variant_get(F.col("doc"), "$.data", "array<variant>")
+    # Repeated names within a record are valid JSON.
+    payloads.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    records = F.from_json(content, "data array<variant>")["data"]
     reason = (
         F.when(content.isNull(), F.lit(REASON_MISSING))
         .when(F.length(content) == 0, F.lit(REASON_EMPTY))
-        .when(F.col("doc").isNull() | ~is_object, F.lit(REASON_MALFORMED))
+        .when(~_is_json_object(content), F.lit(REASON_MALFORMED))
         .when(F.coalesce(F.size(F.col("records")), F.lit(0)) <= 0, F.lit(REASON_NO_DATA))
     )
-    return (
-        payloads.withColumn("doc", doc)
-        .withColumn("records", records)
-        .withColumn("reason", reason)
-    )
+    return payloads.withColumn("records", records).withColumn("reason", reason)
 
 
 def quarantine(payloads: DataFrame) -> DataFrame:
@@ -86,9 +99,14 @@ def parse_records(payloads: DataFrame, dataset: str) -> DataFrame:
     One row per element of ``data``; ``payload_id`` and ``extracted_at`` come
     from the document. Field values are kept as delivered.
     """
+    return records_of(classify_documents(payloads.where(F.col("dataset") == DATASETS[dataset])), dataset)
+
+
+def records_of(docs: DataFrame, dataset: str) -> DataFrame:
+    """Raw records of one dataset from classified documents."""
     schema = RECORD_SCHEMAS[dataset]
-    docs = classify_documents(payloads.where(F.col("dataset") == DATASETS[dataset]))
-    elements = docs.where(F.col("reason").isNull()).select(
+    good = (F.col("dataset") == DATASETS[dataset]) & F.col("reason").isNull()
+    elements = docs.where(good).select(
         "payload_id", "extracted_at", F.explode("records").alias("e")
     )
     fields = [_typed_field(F.col("e"), f.name, f.dataType) for f in schema.fields]

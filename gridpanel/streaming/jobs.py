@@ -19,7 +19,7 @@ from gridpanel.config import RAW_TABLES
 from gridpanel.functions import area_code
 from gridpanel.operators import marts, rollups
 from gridpanel.operators.staging import staged
-from gridpanel.plans.warehouse import DATASET_ORDER, source_fingerprint
+from gridpanel.plans.warehouse import DATASET_ORDER, source_id
 from gridpanel.sources import payloads, sinks
 from gridpanel.sources.schemas import LANDED_PAYLOADS_SCHEMA, RAW_SCHEMAS
 from gridpanel.sources.tables import table_path
@@ -28,7 +28,8 @@ from gridpanel.streaming.versioned import VersionedTable
 
 
 def _state_dir(spark: SparkSession, source_dir: str, job: str) -> str:
-    return f"{sinks.output_root(spark)}/gridpanel/streams/{source_fingerprint(spark, source_dir)}/{job}"
+    """State of a job over a source folder; it stays the same while files arrive there."""
+    return f"{sinks.output_root(spark)}/gridpanel/streams/{source_id(source_dir)}/{job}"
 
 
 def read_stream(spark: SparkSession, path: str, schema, files_per_trigger: int = 1) -> DataFrame:
@@ -82,7 +83,7 @@ def ingest_stream(spark: SparkSession, stream: DataFrame, state_dir: str) -> Dat
         docs = payloads.classify_documents(batch).persist()
         part = f"batch={batch_id:012d}"
         for d in DATASET_ORDER:
-            payloads.parse_records(docs.drop("doc", "records", "reason"), d).write.mode("overwrite").parquet(
+            payloads.records_of(docs, d).write.mode("overwrite").parquet(
                 f"{state_dir}/raw_{d}/{part}")
         docs.where(F.col("reason").isNotNull()).select(
             "payload_id", "dataset", "file_name", "extracted_at", "reason").write.mode("overwrite").parquet(
@@ -135,8 +136,8 @@ def fact_stream(spark: SparkSession, streams: dict[str, DataFrame], state_dir: s
         batch = batch.persist()
         for d in DATASET_ORDER:
             rows = batch.where(F.col("_dataset") == d).select(*[c.name for c in RAW_SCHEMAS[d].fields])
-            # Merging is idempotent, so a replayed batch may safely merge again.
-            current[d].commit(batch_id, merge_batch(current[d].latest(), rows, d))
+            # A replayed batch leaves the tables that it has already reached.
+            current[d].commit_once(batch_id, lambda before, rows=rows, d=d: merge_batch(before, rows, d))
         touched = batch.select(area_code("entity_code").alias("country_code")).where(
             F.col("country_code").isNotNull()).distinct()
         cur = {d: current[d].latest().join(touched, "country_code", "left_semi") for d in DATASET_ORDER}

@@ -4,6 +4,7 @@ import bisect
 
 import pytest
 
+from gridpanel.operators import analysis
 from gridpanel.plans import analysis_jobs as aj
 from gridpanel.plans import profile_jobs as pj
 from tests.compare import assert_same, duckdb_frame
@@ -104,3 +105,8 @@ def test_approx_intensity_quantiles(spark, sf001):
         assert r["areas"] == len(vals)
         assert _within_rank(vals, 0.5, r["p50"], 0.01)
         assert _within_rank(vals, 0.9, r["p90"], 0.01)
+
+
+def test_spearman_ranks_tiny_values(spark):
+    pairs = spark.createDataFrame([("A", "s", i * 1e-11, i * 1e-12) for i in range(5)], "country_code string, share_column string, share double, intensity double")
+    assert analysis.spearman_by_area(pairs).first().spearman_rho == pytest.approx(1)

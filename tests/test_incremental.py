@@ -1,8 +1,9 @@
-"""The resumable refresh ends exactly as one full merge, whatever the stops."""
+"""The resumable refresh ends exactly as one full merge, whatever the stops and arrivals."""
 
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from gridpanel.operators.current import current_records
 from gridpanel.plans.incremental import incremental_refresh
@@ -17,20 +18,29 @@ def _rows(df):
     return sorted(tuple(r) for r in df.collect())
 
 
-def test_stop_inside_batch_then_resume(spark, sf001):
+def test_stops_and_late_extracts_end_in_the_full_merge(spark, sf001):
     raw = read_raw(spark, sf001, "generation")
-    want = _rows(current_records(raw, "generation"))
-    state = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/state"
-    seen = []
-
-    def stop_on_third(batch):
-        seen.append(batch)
-        if len(seen) == 3:
+    scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    source, state = f"{scratch}/raw", f"{scratch}/state"
+    # Late extracts and some of a month that is already there arrive after the others.
+    kind = F.pmod(F.xxhash64("entity_code", "extracted_at"), F.lit(4))
+    raw.where(kind < 3).repartition(3).write.parquet(source)
+    batches = []
+
+    def stop_on_second(batch):
+        batches.append(batch)
+        if len(batches) == 2:
             raise Stop()  # the version is written but not committed
 
     with pytest.raises(Stop):
-        incremental_refresh(spark, raw, state, before_commit=stop_on_third)
-    got = incremental_refresh(spark, raw, state)
-    assert _rows(got) == want
-    # Nothing new: the result stays the same.
-    assert _rows(incremental_refresh(spark, raw, state)) == want
+        incremental_refresh(spark, source, state, files_per_batch=1, before_commit=stop_on_second)
+    got = incremental_refresh(spark, source, state, files_per_batch=1, before_commit=batches.append)
+    assert batches == [0, 1, 1, 2]  # applied files are not read again
+    assert _rows(got) == _rows(current_records(spark.read.parquet(source), "generation"))
+
+    raw.where(kind == 3).coalesce(1).write.mode("append").parquet(source)
+    got = incremental_refresh(spark, source, state, before_commit=batches.append)
+    assert batches[4:] == [3]
+    assert _rows(got) == _rows(current_records(raw, "generation"))
+    assert _rows(incremental_refresh(spark, source, state, before_commit=batches.append)) == _rows(got)
+    assert batches[4:] == [3]

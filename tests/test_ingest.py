@@ -115,3 +115,18 @@ def test_extraction_audit(spark, sf001):
         for _, r in sub.iterrows():
             n = sum(1 for rec in records[ds] if rec[2] and rec[2].strip("  ").upper() == r["area_code"])
             assert r["records"] == n
+
+
+def test_only_one_complete_json_object_is_accepted(spark):
+    # Deliberately broken documents, made up for the test.
+    good = '{"data":[{"entity":"A","entity":"B"}]}'
+    cases = {
+        good: None, good + " trailing": "malformed", good + good: "malformed", good + ',"k":2': "malformed", good + ',{"k":2}': "malformed",
+        good[:-1]: "malformed", "[1]": "malformed", "  ": "malformed", '{"data":5}': "no_data", "{}": "no_data", '{"data":[]}': "no_data",
+    }
+    docs = spark.createDataFrame(
+        [(i, "electricity-demand/monthly", "f", None, c) for i, c in enumerate(cases)], "payload_id long, dataset string, file_name string, extracted_at timestamp, content string"
+    )
+    got = {r.payload_id: r.reason for r in payloads.document_outcomes(docs).collect()}
+    assert got == dict(enumerate(cases.values()))
+    assert [r.entity for r in payloads.parse_records(docs, "demand").collect()] == ["B"]

@@ -55,11 +55,11 @@ def test_empty_mart_fails_before_writing(spark):
 def test_publish_snapshot_is_immutable(spark, sf001):
     target = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     df = spark.createDataFrame([(1,)], "x int")
-    m = exports.publish_snapshot(spark, {"t": (df, "parquet")}, target, prefix="/a/b/", run_id="20260101T000000Z")
+    m = exports.publish_snapshot(spark, {"t": (df, None)}, target, prefix="/a/b/", run_id="20260101T000000Z")
     paths = sorted(r.path for r in m.collect())
-    assert paths == [f"{target}/a/b/latest/t", f"{target}/a/b/runs/20260101T000000Z/t"]
+    assert paths == ["a/b/latest/t", "a/b/runs/20260101T000000Z/t"]
     with pytest.raises(Exception):
-        exports.publish_snapshot(spark, {"t": (df, "parquet")}, target, prefix="a/b", run_id="20260101T000000Z")
+        exports.publish_snapshot(spark, {"t": (df, None)}, target, prefix="a/b", run_id="20260101T000000Z")
     with pytest.raises(RuntimeError):
         exports.publish_snapshot(spark, {}, target)
     assert exports.clean_prefix("//") == "energy-analytics"
@@ -71,3 +71,14 @@ def test_refresh_stops_at_failing_gate(spark, sf001):
     # The sample panel holds a non-positive demand month, so the rule check fails the gate.
     assert report["test"].status == "failed" and report["test"].rows > 0
     assert report["export"].status == "skipped" and report["publish"].status == "skipped"
+
+
+def test_published_exports_keep_quotes_commas_and_white_space(spark):
+    target = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # Made-up names for the test.
+    names = ['Say "hi", ok', "\tTab\t", " space ", "a,b"]
+    df = spark.createDataFrame([(str(i), n) for i, n in enumerate(names)], "country_code string, country_name string")
+    exports.publish_snapshot(spark, {"names": (df, ("country_code",))}, target, run_id="r")
+    for folder in ("runs/r", "latest"):
+        header, rows = _read_csv_folder(f"{target}/energy-analytics/{folder}/names")
+        assert (header, rows) == (["country_code", "country_name"], [[str(i), n] for i, n in enumerate(names)])
