@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import itertools
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
@@ -210,6 +211,34 @@ def boosted_trees_intensity_forecast(spark: SparkSession, source_dir: str) -> Da
     return _tree_forecast(Warehouse.open(spark, source_dir), trees.BoostingSpec())
 
 
+def _boosting_results(grid, folds) -> list[tuple]:
+    """Fold errors of all boosting settings: (setting, year, validation MAE, training MAE).
+
+    Settings that differ only in the number of trees share one fit, and all fits of a
+    fold share its encoded rows.
+    """
+    longest = {}
+    for s in grid:
+        rest = replace(s, trees=0)
+        longest[rest] = max(longest.get(rest, 0), s.trees)
+    results = []
+    for year, (tr_rows, va_rows) in folds.items():
+        if va_rows.isEmpty() or tr_rows.isEmpty():
+            results += [(s, year, None, None) for s in grid]
+            continue
+        train, valid = (r.withColumnRenamed("actual", ft.TARGET) for r in (tr_rows, va_rows))
+        encoding = trees.encode(train)
+        train, valid = encoding.transform(train).cache(), encoding.transform(valid).cache()
+        with ThreadPoolExecutor(max_workers=SEARCH_THREADS) as pool:
+            errors = dict(zip(longest, pool.map(lambda s: trees.boosting_errors(replace(s, trees=longest[s]), train, valid), longest), strict=True))
+        for s in grid:
+            v, t = errors[replace(s, trees=0)]
+            results.append((s, year, v[s.trees - 1], t[s.trees - 1]))
+        train.unpersist()
+        valid.unpersist()
+    return results
+
+
 def _tree_search(wh: Warehouse, grid, name: str) -> DataFrame:
     key = f"_{name}_search"
     if key in wh.extras:
@@ -231,9 +260,11 @@ def _tree_search(wh: Warehouse, grid, name: str) -> DataFrame:
         t = trees.predict(model, renamed).agg(F.avg(F.abs(F.col(ft.TARGET) - F.col("predicted")))).first()[0]
         return spec, year, v, t
 
-    tasks = [(s, y) for s in grid for y in folds]
-    with ThreadPoolExecutor(max_workers=SEARCH_THREADS) as pool:
-        results = list(pool.map(run, tasks))
+    if name == "boosting":
+        results = _boosting_results(grid, folds)
+    else:
+        with ThreadPoolExecutor(max_workers=SEARCH_THREADS) as pool:
+            results = list(pool.map(run, [(s, y) for s in grid for y in folds]))
     for tr_rows, va_rows in folds.values():
         tr_rows.unpersist()
         va_rows.unpersist()

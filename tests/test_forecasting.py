@@ -108,3 +108,20 @@ def test_splits_and_folds(spark, sf001):
     assert list(folds["fold_year"]) == [2019, 2020, 2021, 2022]
     assert (folds["train_last_month"].dropna() < pd.to_datetime(
         folds.loc[folds["train_last_month"].notna(), "fold_year"].astype(str) + "-01-01").dt.date).all()
+
+
+def test_one_boosting_fit_scores_every_tree_count(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from gridpanel.operators import trees
+
+    rows = fj.forecast_model_frame(spark, sf001)
+    train, valid = rows.where("month < '2019-01-01'").cache(), rows.where("month >= '2022-01-01'").cache()
+    encoding = trees.encode(train)
+    errors, _ = trees.boosting_errors(trees.BoostingSpec(trees=6), encoding.transform(train), encoding.transform(valid))
+    for count in (3, 6):
+        model = trees.fit(trees.BoostingSpec(trees=count), train)
+        one = trees.predict(model, valid).agg(F.avg(F.abs(F.col(TARGET) - F.col("predicted")))).first()[0]
+        assert errors[count - 1] == pytest.approx(one)
+    mean = train.agg(F.avg(TARGET)).first()[0]
+    assert errors[-1] < valid.agg(F.avg(F.abs(F.col(TARGET) - mean))).first()[0]
