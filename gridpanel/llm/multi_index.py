@@ -152,9 +152,13 @@ def nearest_vectors(
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(seen, pa.binary())], names=["id", "row", "seen"])
 
     stored = entries.select("id", "cell", "row").repartitionByRange("cell", "id").sortWithinPartitions("cell", "id")
-    held = stored.mapInArrow(blocks(["ids", "cells", "rows"], ENTRY_ROWS), "ids binary, cells binary, rows binary")
+    # Whole blocks, however many partitions the sort has: each block gives every query some rows.
+    held = stored.coalesce(-(-count // (4 * ENTRY_ROWS)) or 1).mapInArrow(blocks(["ids", "cells", "rows"], ENTRY_ROWS), "ids binary, cells binary, rows binary")
     held, number = write_and_reload(spark, held.withColumn("block", F.monotonically_increasing_id()), f"{folder}/blocks")
-    queries = entries.where("asked").select("id", "row").repartition("id").mapInArrow(visit, "id long, row binary, seen binary")
+    # Traversal takes time but hardly any data, so its tasks are counted out.
+    spread = entries.where("asked").select("id", "row").repartition(-(-count // 2000) or 1, "id")
+    queries, asked_rows = write_and_reload(spark, spread.mapInArrow(visit, "id long, row binary, seen binary"), f"{folder}/visits")
+    queries = queries.coalesce(-(-asked_rows // (4 * QUERY_ROWS)) or 1)
     queries, _ = write_and_reload(spark, queries.mapInArrow(blocks(["queries", "query_rows", "seen"], QUERY_ROWS), "queries binary, query_rows binary, seen binary"), f"{folder}/queries")
     numbers = held.select("block").agg(F.collect_list("block").alias("all"))  # a number for each 4096 vectors
     asks = queries.join(F.broadcast(numbers)).select("queries", "query_rows", "seen", F.explode("all").alias("block")) if number else queries
