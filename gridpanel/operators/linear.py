@@ -4,10 +4,11 @@ Spark reduces the model frame once to sufficient statistics per calendar
 year: counts, sums and cross-products of the nine numeric features and the
 target, and per-area sums for the one-hot area block (whose Gram block is
 diagonal). A training set that is a union of years, such as an expanding
-fold, is then a sum of those statistics, and every candidate is a small
-k x k problem with k = 9 + areas: ridge in closed form, lasso and elastic
-net by coordinate descent on the Gram. Only these model-sized arrays reach
-the driver; predictions and scores are column expressions run by Spark.
+fold, is then a sum of those statistics. Areas never share a row, so for given
+feature weights each area's effect has a closed form: ridge reduces to one
+system of 10 unknowns, and lasso and elastic net to coordinate descent over the
+features with all area effects updated at once. Only arrays of areas x 9
+numbers reach the driver; predictions and scores are column expressions run by Spark.
 
 Features are centred by their training mean and divided by their training
 population standard deviation (left unscaled when that is 0); each
@@ -49,6 +50,8 @@ class LinearModel:
     spec: LinearSpec
     intercept: float  # on the raw feature scale
     weights: np.ndarray  # per raw feature
+    center: np.ndarray  # training mean per feature
+    scale: np.ndarray  # training deviation per feature, 1 where it is 0
     area_effects: dict[str, float] = field(default_factory=dict)
 
     def predict_numeric(self) -> Column:
@@ -58,15 +61,6 @@ class LinearModel:
             expr = expr + F.lit(float(w)) * F.col(name)
         return expr
 
-    def predict(self, area_col: str = "country_code") -> Column:
-        expr = self.predict_numeric()
-        if self.area_effects:
-            flat = []
-            for code, v in sorted(self.area_effects.items()):
-                flat += [F.lit(code), F.lit(float(v))]
-            expr = expr + F.coalesce(F.create_map(*flat)[F.col(area_col)], F.lit(0.0))
-        return expr
-
 
 @dataclass
 class YearStats:
@@ -116,10 +110,12 @@ class Gram:
     mu: np.ndarray
     scale: np.ndarray
     ybar: float
+    g: np.ndarray  # Gram of the centred, scaled features
+    c: np.ndarray  # their cross-products with the centred target
     areas: list[str]
-    area_n: np.ndarray
-    g: np.ndarray  # centred Gram of [scaled features, indicators]
-    c: np.ndarray  # centred cross-products with the target
+    area_n: np.ndarray  # rows per area
+    area_x: np.ndarray  # sums of the centred, scaled features per area
+    area_y: np.ndarray  # sums of the centred target per area
 
 
 def gram(st: YearStats, years) -> Gram:
@@ -145,82 +141,127 @@ def gram(st: YearStats, years) -> Gram:
     # A feature whose training deviation is 0 (up to rounding) is left unscaled.
     scale = np.where(sd > 1e-12 * np.maximum(1.0, np.abs(mu)), sd, 1.0)
     ybar = sy / n
-    a = len(areas)
-    g = np.zeros((K + a, K + a))
-    c = np.zeros(K + a)
-    g[:K, :K] = (sxx - n * np.outer(mu, mu)) / np.outer(scale, scale)
-    c[:K] = (sxy - mu * sy) / scale
+    g = (sxx - n * np.outer(mu, mu)) / np.outer(scale, scale)
+    c = (sxy - mu * sy) / scale
     area_n = np.array([acc[k][0] for k in areas])
-    for idx, code in enumerate(areas):
-        an, asx, asy = acc[code]
-        col = (asx - an * mu) / scale
-        g[:K, K + idx] = col
-        g[K + idx, :K] = col
-        c[K + idx] = asy - an * ybar
-    if a:
-        g[K:, K:] = np.diag(area_n) - np.outer(area_n, area_n) / n
-    return Gram(n, mu, scale, ybar, areas, area_n, g, c)
+    area_x = np.array([acc[k][1] for k in areas]).reshape(-1, K)
+    area_y = np.array([acc[k][2] for k in areas])
+    return Gram(n, mu, scale, ybar, g, c, areas, area_n,
+                (area_x - np.outer(area_n, mu)) / scale, area_y - area_n * ybar)
 
 
-def _soft(x: float, t: float) -> float:
-    return np.sign(x) * max(abs(x) - t, 0.0)
+def _soft(x, t: float):
+    return np.sign(x) * np.maximum(np.abs(x) - t, 0.0)
 
 
-def coordinate_descent(g: np.ndarray, c: np.ndarray, l1: float, l2: float, beta0=None,
-                       tol: float = 1e-10, max_sweeps: int = 50000) -> np.ndarray:
-    """Minimise 1/2 b'Gb - c'b + l1 |b|_1 + l2/2 |b|^2 by cyclic coordinate descent.
+def _stationary(gm: Gram, l1: float, l2: float, w_sign: np.ndarray, v_sign: np.ndarray,
+                w_on: np.ndarray, v_on: np.ndarray) -> tuple[float, np.ndarray]:
+    """Intercept and weights at which the chosen coefficients have gradient zero, the others being 0.
 
-    Active-set cycling: after a full sweep, only the nonzero coordinates are
-    swept until they settle, then one full sweep confirms the optimum (or
-    brings new coordinates in).
+    ``w_sign`` and ``v_sign`` give the signs of feature weights and area effects. The area
+    effects are eliminated first, which leaves the intercept and the features.
+    """
+    own = gm.area_n[v_on] + l2
+    shared = np.column_stack([gm.area_n, gm.area_x[:, w_on]])[v_on]
+    m = np.zeros((shared.shape[1], shared.shape[1]))
+    m[0, 0] = gm.n
+    m[1:, 1:] = gm.g[np.ix_(w_on, w_on)] + l2 * np.eye(int(w_on.sum()))
+    rhs = np.concatenate([[0.0], (gm.c - l1 * w_sign)[w_on]])
+    m -= shared.T @ (shared / own[:, None])
+    rhs -= shared.T @ ((gm.area_y - l1 * v_sign)[v_on] / own)
+    solution = np.linalg.lstsq(m, rhs, rcond=None)[0]
+    w = np.zeros(K)
+    w[w_on] = solution[1:]
+    return float(solution[0]), w
+
+
+def _area_block(gm: Gram, w: np.ndarray, l1: float, l2: float) -> tuple[float, np.ndarray]:
+    """The best intercept and area effects for given feature weights.
+
+    The mean residual rises with the intercept in straight pieces that bend where an area's
+    effect becomes or stops being 0; the piece that crosses 0 is found by bisection.
+    """
+    if not gm.areas:
+        return 0.0, np.zeros(0)
+    left_over = gm.area_y - gm.area_x @ w
+
+    def effects(b):
+        return _soft(left_over - gm.area_n * b, l1) / (gm.area_n + l2)
+
+    def excess(b):
+        return gm.n * b + float(gm.area_n @ effects(b))
+
+    bends = np.sort(np.concatenate([(left_over - l1) / gm.area_n, (left_over + l1) / gm.area_n]))
+    bends = np.concatenate([[bends[0] - 1.0], bends, [bends[-1] + 1.0]])
+    low, high = 0, len(bends) - 1
+    while high - low > 1:
+        mid = (low + high) // 2
+        low, high = (mid, high) if excess(bends[mid]) < 0 else (low, mid)
+    below, above = excess(bends[low]), excess(bends[high])
+    b = bends[high]
+    if above != below:
+        b = bends[low] - below * (bends[high] - bends[low]) / (above - below)
+    return float(b), effects(b)
+
+
+def _objective(gm: Gram, b: float, w: np.ndarray, v: np.ndarray, l1: float, l2: float) -> float:
+    """Half the squared error plus penalties, less the part no coefficient changes."""
+    fit_w = 0.5 * w @ gm.g @ w - gm.c @ w
+    fit_v = gm.area_n @ (0.5 * v * v + b * v) + v @ (gm.area_x @ w - gm.area_y)
+    penalty = l1 * (np.abs(w).sum() + np.abs(v).sum()) + 0.5 * l2 * (w @ w + v @ v)
+    return float(fit_w + fit_v + 0.5 * gm.n * b * b + penalty)
+
+
+def descend(gm: Gram, l1: float, l2: float, start=None, tol: float = 1e-10,
+            max_sweeps: int = 50000) -> tuple[float, np.ndarray, np.ndarray]:
+    """Intercept, feature weights and area effects of a lasso or elastic net.
+
+    Each sweep updates one feature after another, then all area effects with the intercept.
+    Between sweeps that leave the signs alone, the exact solution for those signs is tried
+    and kept if it is better. Raises if the weights don't settle.
     """
-    k = len(c)
-    beta = np.zeros(k) if beta0 is None else beta0.copy()
-    r = c - g @ beta
-    diag = np.diag(g) + l2
-    full = True
-    order = list(range(k))
+    w = np.zeros(K) if start is None else start.copy()
+    diag = np.diag(gm.g)
+    b, v = _area_block(gm, w, l1, l2)
     for _ in range(max_sweeps):
-        biggest = 0.0
-        for j in order:
-            if diag[j] <= 0.0:
-                continue
-            old = beta[j]
-            new = _soft(r[j] + g[j, j] * old, l1) / diag[j]
-            if new != old:
-                r -= g[:, j] * (new - old)
-                beta[j] = new
-                biggest = max(biggest, abs(new - old))
-        settled = biggest <= tol * max(1.0, float(np.max(np.abs(beta))))
-        if full and settled:
-            break
-        if full or settled:
-            full = settled
-            order = list(range(k)) if full else [int(j) for j in np.flatnonzero(beta)]
-    return beta
-
-
-def solve(gm: Gram, spec: LinearSpec, beta0=None) -> np.ndarray:
-    k = len(gm.c)
+        old = w.copy()
+        r = gm.c - gm.g @ w - v @ gm.area_x
+        for j in np.flatnonzero(diag + l2 > 0.0):
+            new = _soft(r[j] + diag[j] * w[j], l1) / (diag[j] + l2)
+            r -= gm.g[:, j] * (new - w[j])
+            w[j] = new
+        b, v = _area_block(gm, w, l1, l2)
+        if np.max(np.abs(w - old)) <= tol * max(1.0, float(np.max(np.abs(w)))):
+            return b, w, v
+        signs = np.sign(w)
+        if np.array_equal(signs, np.sign(old)):
+            _, exact = _stationary(gm, l1, l2, signs, np.sign(v), w != 0, v != 0)
+            exact_b, exact_v = _area_block(gm, exact, l1, l2)
+            if _objective(gm, exact_b, exact, exact_v, l1, l2) < _objective(gm, b, w, v, l1, l2):
+                b, w, v = exact_b, exact, exact_v
+    raise RuntimeError(f"coordinate descent did not settle within {max_sweeps} sweeps")
+
+
+def solve(gm: Gram, spec: LinearSpec, start=None) -> tuple[float, np.ndarray, np.ndarray]:
+    """Intercept, weights of the scaled features and area effects."""
     if spec.family == "ridge":
-        return np.linalg.solve(gm.g + spec.alpha * np.eye(k), gm.c)
+        none, every = np.zeros(len(gm.areas)), np.ones(len(gm.areas), dtype=bool)
+        b, w = _stationary(gm, 0.0, spec.alpha, np.zeros(K), none, np.ones(K, dtype=bool), every)
+        return b, w, (gm.area_y - gm.area_n * b - gm.area_x @ w) / (gm.area_n + spec.alpha)
     rho = 1.0 if spec.family == "lasso" else float(spec.l1_ratio)
-    return coordinate_descent(gm.g, gm.c, gm.n * spec.alpha * rho, gm.n * spec.alpha * (1.0 - rho), beta0)
+    return descend(gm, gm.n * spec.alpha * rho, gm.n * spec.alpha * (1.0 - rho), start)
 
 
-def to_model(gm: Gram, spec: LinearSpec, beta: np.ndarray) -> LinearModel:
-    w_scaled = beta[:K]
-    v = beta[K:]
-    intercept = gm.ybar - float(np.dot(v, gm.area_n / gm.n))
-    weights = w_scaled / gm.scale
-    intercept -= float(np.dot(weights, gm.mu))
-    return LinearModel(spec, intercept, weights, {code: float(val) for code, val in zip(gm.areas, v)})
+def to_model(gm: Gram, spec: LinearSpec, b: float, w: np.ndarray, v: np.ndarray) -> LinearModel:
+    weights = w / gm.scale
+    intercept = gm.ybar + b - float(np.dot(weights, gm.mu))
+    effects = {code: float(val) for code, val in zip(gm.areas, v)}
+    return LinearModel(spec, intercept, weights, gm.mu, gm.scale, effects)
 
 
-def fit(st: YearStats, years, spec: LinearSpec, beta0=None) -> tuple[LinearModel, np.ndarray]:
+def fit(st: YearStats, years, spec: LinearSpec) -> LinearModel:
     gm = gram(st, years)
-    beta = solve(gm, spec, beta0)
-    return to_model(gm, spec, beta), beta
+    return to_model(gm, spec, *solve(gm, spec))
 
 
 def fit_many(st: YearStats, years, specs) -> dict[LinearSpec, LinearModel]:
@@ -230,9 +271,9 @@ def fit_many(st: YearStats, years, specs) -> dict[LinearSpec, LinearModel]:
     warm: dict[tuple, np.ndarray] = {}
     for spec in sorted(specs, key=lambda s: (s.family, s.l1_ratio or 0.0, -s.alpha)):
         key = (spec.family, spec.l1_ratio)
-        beta = solve(gm, spec, warm.get(key))
-        warm[key] = beta
-        out[spec] = to_model(gm, spec, beta)
+        b, w, v = solve(gm, spec, warm.get(key))
+        warm[key] = w
+        out[spec] = to_model(gm, spec, b, w, v)
     return out
 
 

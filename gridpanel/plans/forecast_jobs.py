@@ -88,17 +88,18 @@ def _train_years(wh: Warehouse) -> list[int]:
     return linear.years_before(_stats(wh), wh.cfg.validation_from)
 
 
-def _scored(wh: Warehouse, model_predictions: dict[str, F.Column], splits=("train", "validation")) -> DataFrame:
-    rows = split_frame(wh).where(F.col("split").isin(*splits))
-    return rows.select(
+def _scored(wh: Warehouse, model: linear.LinearModel, **others: F.Column) -> DataFrame:
+    """Training and validation rows with the model's prediction and other columns."""
+    rows = split_frame(wh).where(F.col("split").isin("train", "validation"))
+    joined, preds = linear.with_predictions(rows, {"predicted": model})
+    return joined.select(
         "country_code", "month", "split", F.col(ft.TARGET).alias("actual"),
-        *[expr.alias(name) for name, expr in model_predictions.items()],
+        *[expr.alias(name) for name, expr in (preds | others).items()],
     )
 
 
 def linear_forecast(wh: Warehouse, spec: linear.LinearSpec) -> DataFrame:
-    model, _ = linear.fit(_stats(wh), _train_years(wh), spec)
-    return _scored(wh, {"predicted": model.predict()})
+    return _scored(wh, linear.fit(_stats(wh), _train_years(wh), spec))
 
 
 def ridge_intensity_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -178,7 +179,7 @@ def linear_grid_search(wh: Warehouse) -> DataFrame:
     df = df.withColumn("rank", F.row_number().over(w).cast("int")).withColumn("selected", F.col("rank") == 1)
     best = df.where("selected").first()
     spec = linear.LinearSpec(best.family, best.alpha, best.l1_ratio)
-    wh.extras["_linear_winner"] = linear.fit(st, _train_years(wh), spec)[0]
+    wh.extras["_linear_winner"] = linear.fit(st, _train_years(wh), spec)
     wh.extras[key] = df
     return df
 
@@ -193,6 +194,30 @@ def linear_grid_search_cv(spark: SparkSession, source_dir: str) -> DataFrame:
     return linear_grid_search(Warehouse.open(spark, source_dir))
 
 
+def linear_search_coefficients(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The searched linear model by term, enough to inspect it and to predict with it.
+
+    A prediction is the intercept, plus coefficient * (value - center) / scale of each
+    feature, plus the area's coefficient (0 for an area without a row).
+    """
+    wh = Warehouse.open(spark, source_dir)
+    linear_grid_search(wh)
+    model = wh.extras["_linear_winner"]
+    intercept = float(model.intercept + model.weights @ model.center)
+    data = [("intercept", None, intercept, None, None, None, None)]
+    for name, weight, center, scale in zip(ft.FEATURES, model.weights, model.center, model.scale, strict=True):
+        per_unit = float(weight) if abs(weight) >= 1e-6 else 0.0
+        data.append((name, None, float(weight * scale), float(center), float(scale), per_unit, None))
+    data += [("area", code, v, None, None, None, intercept + v) for code, v in model.area_effects.items()]
+    terms = spark.createDataFrame(data, "term string, country_code string, coefficient double, center double, "
+                                        "scale double, per_unit double, area_level double")
+    return terms.select(
+        "term", "country_code", F.lit(model.spec.family).alias("family"), F.lit(float(model.spec.alpha)).alias("alpha"),
+        F.lit(model.spec.l1_ratio).cast("double").alias("l1_ratio"), "coefficient", "center", "scale", "per_unit",
+        "area_level",
+    )
+
+
 # Trees -----------------------------------------------------------------------
 def _tree_forecast(wh: Warehouse, spec) -> DataFrame:
     rows = split_frame(wh).where(F.col("split").isin("train", "validation"))
@@ -310,9 +335,10 @@ def _validation_scores(wh: Warehouse, include_trees: bool = True) -> list[tuple[
     rows = split_frame(wh).where(F.col("split") == "validation").withColumnRenamed(ft.TARGET, "actual")
     linear_grid_search(wh)
     lin = wh.extras["_linear_winner"]
-    preds = {"persistence": F.col("carbon_intensity_lag_1"), "seasonal_naive": F.col("carbon_intensity_lag_12"),
-             "three_month_mean": F.col("carbon_intensity_rolling_3"), "linear": lin.predict()}
-    s = _mae_sweep(rows, preds)
+    joined, preds = linear.with_predictions(rows, {"linear": lin})
+    preds |= {"persistence": F.col("carbon_intensity_lag_1"), "seasonal_naive": F.col("carbon_intensity_lag_12"),
+              "three_month_mean": F.col("carbon_intensity_rolling_3")}
+    s = _mae_sweep(joined, preds)
     out = [(m, None, *s[m]) for m in ("persistence", "seasonal_naive", "three_month_mean")]
     out.append(("linear", lin.spec.label, *s["linear"]))
     if include_trees:
@@ -345,9 +371,9 @@ def forecast_leaderboard(spark: SparkSession, source_dir: str) -> DataFrame:
 def overfit_diagnostic(spark: SparkSession, source_dir: str) -> DataFrame:
     """Training against validation scores of persistence and the default ridge model."""
     wh = Warehouse.open(spark, source_dir)
-    model, _ = linear.fit(_stats(wh), _train_years(wh), linear.LinearSpec("ridge", 1.0))
-    scored = _scored(wh, {"persistence": F.col("carbon_intensity_lag_1"), "ridge": model.predict()})
-    long = scored.selectExpr("split", "actual", "stack(2, 'persistence', persistence, 'ridge', ridge) AS (model, predicted)")
+    model = linear.fit(_stats(wh), _train_years(wh), linear.LinearSpec("ridge", 1.0))
+    scored = _scored(wh, model, persistence=F.col("carbon_intensity_lag_1"))
+    long = scored.selectExpr("split", "actual", "stack(2, 'persistence', persistence, 'ridge', predicted) AS (model, predicted)")
     m = regression_metrics(long, by=("model", "split"))
     return m.select("model", "split", "rows", "mae", "rmse", "r_squared")
 

@@ -69,7 +69,35 @@ def test_model_frame_has_no_leakage(spark, sf001):
     linear.LinearSpec("elastic_net", 0.1, 0.25),
 ], ids=lambda s: s.label)
 def test_linear_predictions_match_numpy(spark, sf001, spec):
-    df = _frame(spark, sf001)
+    want = _numpy_predictions(_frame(spark, sf001), spec)
+    wh = fj.Warehouse.open(spark, sf001)
+    got = fj.linear_forecast(wh, spec).toPandas()
+    got["month"] = pd.to_datetime(got["month"])
+    merged = got.merge(want[["country_code", "month", "pred"]], on=["country_code", "month"])
+    assert len(merged) == len(got) == len(want)
+    assert np.max(np.abs(merged["predicted"] - merged["pred"])) < 1e-4
+
+
+def test_search_coefficients_give_the_winners_predictions(spark, sf001):
+    search = fj.linear_grid_search_cv(spark, sf001).toPandas().sort_values("rank")
+    assert len(search) == 27 and search["mean_cv_mae"].is_monotonic_increasing
+    assert list(search["selected"]) == [True] + [False] * 26
+    terms = fj.linear_search_coefficients(spark, sf001).toPandas()
+    first = terms.iloc[0]
+    assert (first["family"], first["alpha"]) == (search.iloc[0]["family"], search.iloc[0]["alpha"])
+    spec = linear.LinearSpec(first["family"], first["alpha"], first["l1_ratio"])
+    want = _numpy_predictions(_frame(spark, sf001), spec)
+    by_term = terms[terms["country_code"].isna()].set_index("term")
+    by_area = terms[terms["term"] == "area"].set_index("country_code")["coefficient"]
+    got = by_term.loc["intercept", "coefficient"] + want["country_code"].map(by_area).fillna(0.0)
+    for name in FEATURES:
+        t = by_term.loc[name]
+        got += t["coefficient"] * (want[name] - t["center"]) / t["scale"]
+    assert np.max(np.abs(got - want["pred"])) < 1e-4
+
+
+def _numpy_predictions(df, spec):
+    """Rows before 2025 with the predictions of a model solved by NumPy on the rows before 2023."""
     train = df[df["month"] < "2023-01-01"]
     rows = df[df["month"] < "2025-01-01"]
     xt, xr = _design(train, rows)
@@ -81,13 +109,7 @@ def test_linear_predictions_match_numpy(spark, sf001, spec):
     else:
         rho = 1.0 if spec.family == "lasso" else spec.l1_ratio
         w, b = _fista(xt, y, spec.alpha * rho, spec.alpha * (1 - rho))
-    want = rows.assign(pred=xr @ w + b)
-    wh = fj.Warehouse.open(spark, sf001)
-    got = fj.linear_forecast(wh, spec).toPandas()
-    got["month"] = pd.to_datetime(got["month"])
-    merged = got.merge(want[["country_code", "month", "pred"]], on=["country_code", "month"])
-    assert len(merged) == len(got) == len(want)
-    assert np.max(np.abs(merged["predicted"] - merged["pred"])) < 1e-4
+    return rows.assign(pred=xr @ w + b)
 
 
 def test_unseen_area_gets_zero_indicator():
@@ -96,10 +118,41 @@ def test_unseen_area_gets_zero_indicator():
         sy={2020: 8.0}, sxy={2020: np.ones(9)},
         area={(2020, "A"): (2.0, np.arange(9, dtype=float) * 2, 3.0), (2020, "B"): (2.0, np.arange(9, dtype=float) * 2, 5.0)},
     )
-    model, _ = linear.fit(st, [2020], linear.LinearSpec("ridge", 1.0))
+    model = linear.fit(st, [2020], linear.LinearSpec("ridge", 1.0))
     assert set(model.area_effects) == {"A", "B"}
 
 
+@pytest.mark.parametrize("spec", [
+    linear.LinearSpec("ridge", 1.0), linear.LinearSpec("lasso", 0.1), linear.LinearSpec("elastic_net", 0.1, 0.5),
+], ids=lambda s: s.label)
+def test_many_areas_fit_to_the_optimum(spec):
+    """A made-up panel of 25,000 areas: no coefficient can lower the objective."""
+    rng = np.random.default_rng(7)
+    areas, months, k = 25_000, 4, len(FEATURES)
+    level = rng.normal(0, 3, areas)
+    x = rng.normal(size=(areas, months, k)) + level[:, None, None] / 3
+    y = x @ np.linspace(-1, 2, k) + level[:, None] + rng.normal(size=(areas, months))
+    flat = x.reshape(-1, k)
+    st = linear.YearStats(
+        n={2020: float(y.size)}, sx={2020: flat.sum(0)}, sxx={2020: flat.T @ flat}, sy={2020: y.sum()},
+        sxy={2020: flat.T @ y.ravel()},
+        area={(2020, f"{a:05d}"): (float(months), x[a].sum(0), y[a].sum()) for a in range(areas)},
+    )
+    model = linear.fit(st, [2020], spec)
+    effects = np.array([model.area_effects[f"{a:05d}"] for a in range(areas)])
+    rest = y - model.intercept - x @ model.weights - effects[:, None]
+    scaled = (flat - model.center) / model.scale
+    slopes = np.concatenate([scaled.T @ rest.ravel(), rest.sum(1)])
+    coefficients = np.concatenate([model.weights * model.scale, effects])
+    rho = {"ridge": 0.0, "lasso": 1.0}.get(spec.family, spec.l1_ratio)
+    size = spec.alpha if spec.family == "ridge" else spec.alpha * y.size
+    slopes -= size * (1 - rho) * coefficients
+    on = coefficients != 0
+    assert abs(rest.sum()) < 1e-3
+    assert np.allclose(slopes[on], size * rho * np.sign(coefficients[on]), atol=1e-3)
+    assert np.all(np.abs(slopes[~on]) <= size * rho + 1e-3)
+
+
 def test_splits_and_folds(spark, sf001):
     summary = fj.forecast_split_summary(spark, sf001).toPandas().sort_values("split_order")
     assert summary["rows"].sum() == len(_frame(spark, sf001))
