@@ -4,15 +4,17 @@ The model frame is stored once per warehouse; linear models are fitted
 from per-year Gram statistics (one Spark pass for every fold and
 candidate), tree ensembles as MLlib pipelines whose fits run as concurrent
 Spark jobs from a small thread pool. Searches keep their refitted winners
-on the warehouse so later jobs score the same models.
+so later jobs score the same models; those of tree searches are saved.
 """
 
 from __future__ import annotations
 
+import hashlib
 import itertools
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from gridpanel.operators import features as ft
@@ -20,6 +22,7 @@ from gridpanel.operators import linear, trees
 from gridpanel.operators.metrics import regression_metrics, score_columns
 from gridpanel.operators.ranking import asc, global_rank
 from gridpanel.plans.warehouse import Warehouse
+from gridpanel.sources import sinks
 
 RIDGE_ALPHAS = (0.01, 0.1, 1.0, 10.0, 100.0, 1000.0)
 LASSO_ALPHAS = (0.01, 0.1, 0.5, 1.0, 2.0, 5.0, 10.0)
@@ -246,28 +249,58 @@ def _boosting_results(grid, folds) -> list[tuple]:
     for s in grid:
         rest = replace(s, trees=0)
         longest[rest] = max(longest.get(rest, 0), s.trees)
-    results = []
+    encoded = {}
     for year, (tr_rows, va_rows) in folds.items():
-        if va_rows.isEmpty() or tr_rows.isEmpty():
-            results += [(s, year, None, None) for s in grid]
-            continue
-        train, valid = (r.withColumnRenamed("actual", ft.TARGET) for r in (tr_rows, va_rows))
-        encoding = trees.encode(train)
-        train, valid = encoding.transform(train).cache(), encoding.transform(valid).cache()
-        with ThreadPoolExecutor(max_workers=SEARCH_THREADS) as pool:
-            errors = dict(zip(longest, pool.map(lambda s: trees.boosting_errors(replace(s, trees=longest[s]), train, valid), longest), strict=True))
-        for s in grid:
-            v, t = errors[replace(s, trees=0)]
-            results.append((s, year, v[s.trees - 1], t[s.trees - 1]))
-        train.unpersist()
-        valid.unpersist()
+        if not va_rows.isEmpty() and not tr_rows.isEmpty():
+            train, valid = (r.withColumnRenamed("actual", ft.TARGET) for r in (tr_rows, va_rows))
+            encoding = trees.encode(train)
+            encoded[year] = encoding.transform(train).cache(), encoding.transform(valid).cache()
+    fits = list(itertools.product(encoded, longest))
+
+    def errors(fit):
+        year, rest = fit
+        return trees.boosting_errors(replace(rest, trees=longest[rest]), *encoded[year])
+
+    with ThreadPoolExecutor(max_workers=SEARCH_THREADS) as pool:
+        found = dict(zip(fits, pool.map(errors, fits), strict=True))
+    for rows in itertools.chain(*encoded.values()):
+        rows.unpersist()
+    results = []
+    for s, year in itertools.product(grid, folds):
+        valid, train = found.get((year, replace(s, trees=0)), (None, None))
+        results.append((s, year, valid and valid[s.trees - 1], train and train[s.trees - 1]))
     return results
 
 
 def _tree_search(wh: Warehouse, grid, name: str) -> DataFrame:
+    """Scores of a search, whose refitted winner goes to ``wh.extras``.
+
+    Both are saved for this input, these settings and this grid, so later
+    applications score the same winner without another search.
+    """
     key = f"_{name}_search"
     if key in wh.extras:
         return wh.extras[key]
+    spark = wh.spark
+    search = hashlib.sha1(repr((wh.fingerprint, wh.cfg, grid)).encode()).hexdigest()[:16]
+    place = f"{sinks.output_root(spark)}/gridpanel/searches/{name}-{search}"
+    folder = sinks.announced(spark, place)
+    if folder is None:
+        folder = sinks.run_folder(spark, f"{name}-search")
+        scores, best = _search_trees(wh, grid, name)
+        scores.coalesce(1).write.parquet(f"{folder}/scores")
+        train = split_frame(wh).where(F.col("split") == "train")
+        trees.fit(best, train).write().save(f"{folder}/winner")
+        sinks.announce(spark, place, folder)
+    scores = spark.read.parquet(f"{folder}/scores")
+    best = grid[scores.where("selected").first().position]
+    wh.extras[f"_{name}_winner"] = (best, PipelineModel.load(f"{folder}/winner"))
+    wh.extras[key] = scores.drop("position")
+    return wh.extras[key]
+
+
+def _search_trees(wh: Warehouse, grid, name: str) -> tuple[DataFrame, object]:
+    """Ranked fold scores of every setting, with its position in the grid, and the best setting."""
     folds = {y: _fold_rows(wh, y) for y in wh.cfg.fold_years}
     for tr_rows, va_rows in folds.values():
         tr_rows.cache()
@@ -302,22 +335,17 @@ def _tree_search(wh: Warehouse, grid, name: str) -> DataFrame:
     scored = [(s, _mean(cv[s]), _mean(tr[s])) for s in grid]
     order = sorted(range(len(scored)), key=lambda i: (scored[i][1] is None, scored[i][1] or 0.0, i))
     rank = {i: r + 1 for r, i in enumerate(order)}
-    best = grid[order[0]]
-    train = split_frame(wh).where(F.col("split") == "train")
-    wh.extras[f"_{name}_winner"] = (best, trees.fit(best, train))
     if name == "forest":
-        data = [(s.max_depth, s.min_leaf, float(s.feature_fraction), m, t, rank[i], rank[i] == 1)
+        data = [(s.max_depth, s.min_leaf, float(s.feature_fraction), m, t, rank[i], rank[i] == 1, i)
                 for i, (s, m, t) in enumerate(scored)]
         schema = ("max_depth int, min_leaf int, feature_fraction double, mean_cv_mae double, "
-                  "mean_train_mae double, rank int, selected boolean")
+                  "mean_train_mae double, rank int, selected boolean, position int")
     else:
-        data = [(s.trees, float(s.learning_rate), s.max_depth, s.min_leaf, m, t, rank[i], rank[i] == 1)
+        data = [(s.trees, float(s.learning_rate), s.max_depth, s.min_leaf, m, t, rank[i], rank[i] == 1, i)
                 for i, (s, m, t) in enumerate(scored)]
         schema = ("trees int, learning_rate double, max_depth int, min_leaf int, mean_cv_mae double, "
-                  "mean_train_mae double, rank int, selected boolean")
-    df = wh.spark.createDataFrame(data, schema)
-    wh.extras[key] = df
-    return df
+                  "mean_train_mae double, rank int, selected boolean, position int")
+    return wh.spark.createDataFrame(data, schema), grid[order[0]]
 
 
 def forest_grid_search_cv(spark: SparkSession, source_dir: str) -> DataFrame:

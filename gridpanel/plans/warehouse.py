@@ -7,7 +7,8 @@ Layers up to the marts are lazy DataFrames, so Catalyst sees raw to mart
 as one plan: filters and column pruning reach the Parquet scans. Marts and
 the four current record sets are written once as tables under the shared
 checkpoint folder and read back, which cuts lineage and lets every later
-job of the application read them, as analysis reads stored marts.
+job of the application read them, as analysis reads stored marts. Other
+applications find the last stored table of a source with ``read_mart``.
 """
 
 from __future__ import annotations
@@ -58,11 +59,25 @@ def source_id(source_dir: str) -> str:
     return hashlib.sha1(path.rstrip("/").encode()).hexdigest()[:16]
 
 
+def table_place(spark: SparkSession, source_dir: str, name: str) -> str:
+    """Fixed place of table ``name`` of a source folder."""
+    return f"{sinks.output_root(spark)}/gridpanel/tables/{source_id(source_dir)}/{name}"
+
+
+def read_mart(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """The table ``name`` last stored for a source folder, by any application; fails when there is none."""
+    path = sinks.announced(spark, table_place(spark, source_dir, name))
+    if path is None:
+        raise FileNotFoundError(f"no table {name} has been stored for {source_dir}")
+    return spark.read.parquet(path)
+
+
 class Warehouse:
-    def __init__(self, spark: SparkSession, source_dir: str, cfg: PanelConfig = DEFAULTS):
+    def __init__(self, spark: SparkSession, source_dir: str, cfg: PanelConfig, fingerprint: str):
         self.spark = spark
         self.source_dir = source_dir
         self.cfg = cfg
+        self.fingerprint = fingerprint
         self._stored: dict[str, DataFrame] = {}
         self._folder: str | None = None
         # Model-sized results kept for later jobs (fitted models, search tables).
@@ -76,11 +91,12 @@ class Warehouse:
         changed input gets a new warehouse.
         """
         path = os.path.abspath(source_dir) if os.path.isdir(source_dir) else source_dir
-        key = (id(spark), path, source_fingerprint(spark, source_dir), cfg)
+        fingerprint = source_fingerprint(spark, source_dir)
+        key = (id(spark), path, fingerprint, cfg)
         with _LOCK:
             wh = _SHARED.get(key)
             if wh is None:
-                wh = _SHARED[key] = cls(spark, source_dir, cfg)
+                wh = _SHARED[key] = cls(spark, source_dir, cfg, fingerprint)
         return wh
 
     # Inputs -----------------------------------------------------------------
@@ -137,8 +153,9 @@ class Warehouse:
         return self._folder
 
     def store(self, name: str, df: DataFrame) -> DataFrame:
-        """Write ``df`` as table ``name`` of this warehouse and keep the stored copy."""
+        """Write ``df`` as table ``name`` of this source, replacing the earlier one, and keep the stored copy."""
         stored, rows = sinks.write_and_reload(self.spark, df, f"{self.folder}/{name}")
+        sinks.announce(self.spark, table_place(self.spark, self.source_dir, name), f"{self.folder}/{name}")
         self._stored[name] = stored
         self._stored[f"_rows_{name}"] = rows
         return stored

@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
+from pyspark.sql.utils import AnalysisException
+
+PLACE_SCHEMA = "written long, path string"
 
 
 def output_root(spark: SparkSession) -> str:
@@ -32,6 +36,25 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{output_root(spark)}/gridpanel/{job}/{stamp}-{uuid.uuid4().hex[:12]}"
 
 
+def announce(spark: SparkSession, place: str, path: str) -> None:
+    """Make the finished output at ``path`` the one that ``place`` stands for, replacing the earlier one.
+
+    Each record has its own folder, so applications may announce at the same time.
+    """
+    written = time.time_ns()
+    spark.createDataFrame([(written, path)], PLACE_SCHEMA).coalesce(1).write.json(f"{place}/{written}-{uuid.uuid4().hex[:12]}")
+
+
+def announced(spark: SparkSession, place: str) -> str | None:
+    """Path of the output that ``place`` stands for, or None before the first one."""
+    try:
+        records = spark.read.schema(PLACE_SCHEMA).option("recursiveFileLookup", "true").json(place)
+    except AnalysisException:
+        return None
+    last = records.orderBy(F.col("written").desc()).first()
+    return None if last is None else last.path
+
+
 def replace_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> int:
     """Write ``df`` as Parquet at ``path``, replacing any earlier table; return rows written."""
     obs = Observation()

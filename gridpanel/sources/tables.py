@@ -23,8 +23,3 @@ def read_payloads(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def read_registry(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.schema(AREA_REGISTRY_SCHEMA).parquet(table_path(source_dir, "area_registry"))
-
-
-def read_mart(spark: SparkSession, path: str) -> DataFrame:
-    """A stored mart; fails when it is absent."""
-    return spark.read.parquet(path)

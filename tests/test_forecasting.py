@@ -1,12 +1,16 @@
 """Forecasting features and linear models against independent NumPy solutions."""
 
+import uuid
+
 import numpy as np
 import pandas as pd
 import pytest
 
-from gridpanel.operators import linear
+from gridpanel.config import DEFAULTS
+from gridpanel.operators import linear, trees
 from gridpanel.operators.features import FEATURES, TARGET
 from gridpanel.plans import forecast_jobs as fj
+from gridpanel.plans.warehouse import Warehouse
 
 
 def _frame(spark, source):
@@ -166,8 +170,6 @@ def test_splits_and_folds(spark, sf001):
 def test_one_boosting_fit_scores_every_tree_count(spark, sf001):
     from pyspark.sql import functions as F
 
-    from gridpanel.operators import trees
-
     rows = fj.forecast_model_frame(spark, sf001)
     train, valid = rows.where("month < '2019-01-01'").cache(), rows.where("month >= '2022-01-01'").cache()
     encoding = trees.encode(train)
@@ -178,3 +180,25 @@ def test_one_boosting_fit_scores_every_tree_count(spark, sf001):
         assert errors[count - 1] == pytest.approx(one)
     mean = train.agg(F.avg(TARGET)).first()[0]
     assert errors[-1] < valid.agg(F.avg(F.abs(F.col(TARGET) - mean))).first()[0]
+
+
+@pytest.mark.parametrize("name, spec", [("forest", trees.ForestSpec), ("boosting", trees.BoostingSpec)])
+def test_saved_search_is_read_by_another_application(spark, sf001, monkeypatch, name, spec):
+    grid = [spec(trees=3, max_depth=2, min_leaf=5), spec(trees=2, max_depth=3, min_leaf=5)]
+    fingerprint = uuid.uuid4().hex
+
+    def search():
+        wh = Warehouse(spark, sf001, DEFAULTS, fingerprint)
+        scores = fj._tree_search(wh, grid, name).toPandas().sort_values("rank")
+        best, model = wh.extras[f"_{name}_winner"]
+        rows = trees.predict(model, fj.frame(wh)).select("country_code", "month", "predicted").toPandas()
+        return scores, best, rows.sort_values(["country_code", "month"], ignore_index=True)
+
+    scores, best, rows = search()
+    assert scores["mean_cv_mae"].is_monotonic_increasing and list(scores["selected"]) == [True, False]
+    assert best.max_depth == scores["max_depth"].iloc[0]
+    monkeypatch.setattr(trees, "fit", None)
+    monkeypatch.setattr(trees, "boosting_errors", None)
+    again, same, predicted = search()
+    assert same == best and again.equals(scores)
+    pd.testing.assert_frame_equal(predicted, rows)

@@ -2,7 +2,9 @@
 
 import pytest
 
+from gridpanel.config import DEFAULTS
 from gridpanel.plans import model_jobs as mj
+from gridpanel.plans.warehouse import Warehouse, read_mart
 from tests.compare import assert_same
 
 CASES = [
@@ -42,3 +44,12 @@ def test_single_category_share_is_exactly_100(spark):
     assert out["XX"].domestic_generation_twh == out["XX"].fossil_generation_twh
     # Every domestic row NULL: domestic generation is NULL, the category sums are 0.
     assert out["YY"].domestic_generation_twh is None and out["YY"].renewable_generation_twh == 0.0
+
+
+def test_stored_table_has_a_fixed_place(spark, tmp_path):
+    source = str(tmp_path)
+    with pytest.raises(FileNotFoundError):
+        read_mart(spark, source, "dim_month")
+    for rows in (3, 2):
+        Warehouse(spark, source, DEFAULTS, "").store("dim_month", spark.range(rows))
+        assert read_mart(spark, source, "dim_month").count() == rows
