@@ -44,6 +44,8 @@ BOOSTING_GRID = [
     for n, lr, d, leaf in itertools.product((100, 200), (0.03, 0.05, 0.10), (2, 3), (5, 10))
 ]
 SEARCH_THREADS = 8
+# Search and grid behind each tree model that comparisons name.
+SEARCHED_TREES = {"random_forest": ("forest", FOREST_GRID), "gradient_boosting": ("boosting", BOOSTING_GRID)}
 
 
 # Frame ---------------------------------------------------------------------
@@ -359,6 +361,13 @@ def boosting_grid_search_cv(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # Comparisons -------------------------------------------------------------------
+def _tree_winner(wh: Warehouse, model_name: str) -> tuple:
+    """Setting and refitted model that the search of ``model_name`` selected."""
+    name, grid = SEARCHED_TREES[model_name]
+    _tree_search(wh, grid, name)
+    return wh.extras[f"_{name}_winner"]
+
+
 def _validation_scores(wh: Warehouse, include_trees: bool = True) -> list[tuple[str, str | None, float, float, float]]:
     rows = split_frame(wh).where(F.col("split") == "validation").withColumnRenamed(ft.TARGET, "actual")
     linear_grid_search(wh)
@@ -370,9 +379,8 @@ def _validation_scores(wh: Warehouse, include_trees: bool = True) -> list[tuple[
     out = [(m, None, *s[m]) for m in ("persistence", "seasonal_naive", "three_month_mean")]
     out.append(("linear", lin.spec.label, *s["linear"]))
     if include_trees:
-        for name, model_name in (("forest", "random_forest"), ("boosting", "gradient_boosting")):
-            _tree_search(wh, FOREST_GRID if name == "forest" else BOOSTING_GRID, name)
-            spec, model = wh.extras[f"_{name}_winner"]
+        for model_name in SEARCHED_TREES:
+            spec, model = _tree_winner(wh, model_name)
             scored = trees.predict(model, rows.withColumnRenamed("actual", ft.TARGET)).withColumnRenamed(
                 ft.TARGET, "actual")
             m = scored.agg(*score_columns("actual", "predicted")).first()
@@ -407,11 +415,19 @@ def overfit_diagnostic(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _final_rows(wh: Warehouse, method: str) -> DataFrame:
+    """Test rows predicted by a baseline or by the refitted winner of a search."""
     rows = frame(wh).where(F.col("month") >= F.lit(wh.cfg.final_test_from))
-    if method not in ft.BASELINES:
-        raise ValueError(f"unknown method {method!r}; choose one of {sorted(ft.BASELINES)}")
-    return rows.select("country_code", "month", F.col(ft.TARGET).alias("actual"),
-                       F.col(ft.BASELINES[method]).alias("predicted"))
+    if method in ft.BASELINES:
+        rows = rows.withColumn("predicted", F.col(ft.BASELINES[method]))
+    elif method == "linear":
+        linear_grid_search(wh)
+        rows, preds = linear.with_predictions(rows, {method: wh.extras["_linear_winner"]})
+        rows = rows.withColumn("predicted", preds[method])
+    elif method in SEARCHED_TREES:
+        rows = trees.predict(_tree_winner(wh, method)[1], rows)
+    else:
+        raise ValueError(f"unknown method {method!r}; choose one of {sorted([*ft.BASELINES, 'linear', *SEARCHED_TREES])}")
+    return rows.select("country_code", "month", F.col(ft.TARGET).alias("actual"), "predicted")
 
 
 def final_test_evaluation(spark: SparkSession, source_dir: str, method: str = "persistence") -> DataFrame:

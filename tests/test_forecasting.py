@@ -202,3 +202,72 @@ def test_saved_search_is_read_by_another_application(spark, sf001, monkeypatch,
     again, same, predicted = search()
     assert same == best and again.equals(scores)
     pd.testing.assert_frame_equal(predicted, rows)
+
+
+def _scores(rows):
+    error = rows["actual"] - rows["predicted"]
+    r2 = 1 - (error**2).sum() / ((rows["actual"] - rows["actual"].mean()) ** 2).sum()
+    return [error.abs().mean(), np.sqrt((error**2).mean()), r2]
+
+
+def _baseline_rows(spark, source):
+    """Every baseline's forecasts, from the frame's lagged columns."""
+    df = _frame(spark, source)
+    names = {"persistence": "carbon_intensity_lag_1", "seasonal_naive": "carbon_intensity_lag_12",
+             "three_month_mean": "carbon_intensity_rolling_3"}
+    return pd.concat([df.assign(method=m, actual=df[TARGET], predicted=df[c]) for m, c in names.items()])
+
+
+def test_baselines_and_final_test_scores(spark, sf001):
+    want = _baseline_rows(spark, sf001)
+    key = ["method", "country_code", "month"]
+    got = fj.naive_baseline_forecasts(spark, sf001).toPandas().astype({"month": "datetime64[ns]"})
+    columns = [*key, "actual", "predicted"]
+    pd.testing.assert_frame_equal(got.sort_values(key, ignore_index=True)[columns],
+                                  want.sort_values(key, ignore_index=True)[columns], check_dtype=False)
+    final = want[want["month"] >= "2025-01-01"]
+    for method, rows in final.groupby("method"):
+        row = fj.final_test_evaluation(spark, sf001, method).first()
+        assert (row["method"], row["rows"]) == (method, len(rows))
+        assert np.allclose([row["mae"], row["rmse"], row["r_squared"]], _scores(rows))
+        assert row["mean_error"] == pytest.approx((rows["actual"] - rows["predicted"]).mean())
+    by_area = fj.final_test_by_area(spark, sf001).toPandas().sort_values("rank")
+    areas = dict(list(final[final["method"] == "persistence"].groupby("country_code")))
+    assert set(by_area["country_code"]) == set(areas) and by_area["mae"].is_monotonic_increasing
+    for row in by_area.itertuples():
+        assert np.allclose([row.mae, row.rmse, row.r_squared], _scores(areas[row.country_code]))
+    with pytest.raises(ValueError, match="unknown method"):
+        fj.final_test_evaluation(spark, sf001, "guess")
+
+
+def test_linear_searches_rank_by_their_scores(spark, sf001):
+    sweep = fj.linear_penalty_sweep(spark, sf001).toPandas().sort_values("rank")
+    search = fj.linear_grid_search_cv(spark, sf001).toPandas().sort_values("rank")
+    assert len(sweep) == 28 and sweep["mae"].is_monotonic_increasing
+    assert len(search) == 27 and search["mean_cv_mae"].is_monotonic_increasing
+    assert list(search["selected"]) == [True] + [False] * 26
+
+
+def test_comparisons_score_the_searched_winners(spark, sf001, monkeypatch):
+    wh = Warehouse.open(spark, sf001)
+    monkeypatch.setattr(wh, "extras", {})
+    monkeypatch.setattr(fj, "SEARCHED_TREES", {
+        "random_forest": ("forest", [trees.ForestSpec(trees=3, max_depth=4)]),
+        "gradient_boosting": ("boosting", [trees.BoostingSpec(trees=4)]),
+    })
+    board = fj.forecast_leaderboard(spark, sf001).toPandas().sort_values("rank")
+    chosen = fj.selected_model_validation(spark, sf001).toPandas().set_index("model")
+    assert len(board) == 6 and board["mae"].is_monotonic_increasing
+    assert set(chosen.index) == {"persistence", "linear", "random_forest", "gradient_boosting"}
+    for model, row in board.set_index("model").iterrows():
+        if model in chosen.index:
+            assert row["mae"] == pytest.approx(chosen.loc[model, "mae"])
+    want = _baseline_rows(spark, sf001)
+    valid = want[(want["month"] >= "2023-01-01") & (want["month"] < "2025-01-01") & (want["method"] == "persistence")]
+    assert np.allclose(chosen.loc["persistence", ["mae", "rmse", "r_squared"]].astype(float), _scores(valid))
+    rows = _frame(spark, sf001)
+    for method in ("linear", "random_forest", "gradient_boosting"):
+        found = fj.final_test_evaluation(spark, sf001, method).first()
+        assert found["rows"] == (rows["month"] >= "2025-01-01").sum() and found["mae"] > 0
+    diagnostic = fj.overfit_diagnostic(spark, sf001).toPandas().set_index(["model", "split"])
+    assert diagnostic.loc[("persistence", "validation"), "mae"] == pytest.approx(chosen.loc["persistence", "mae"])
