@@ -104,10 +104,8 @@ def main_text(page: str | None, weights: dict[str, float]) -> str:
     """Text blocks of the best run of a page, joined by an empty line."""
     items = page_items(page or "")
     other = min(weights.values())
-    scores = [
-        (-1 if dropped else 1) * weights[""] * len(value.split()) if not tag else (0.0 if dropped else weights.get(tag, other))
-        for tag, value, dropped in items
-    ]
+    # What is dropped counts for nothing, so the text on both sides of it stays together.
+    scores = [0.0 if dropped else weights.get(tag, other) if tag else weights[""] * len(value.split()) for tag, value, dropped in items]
     start, end = best_run(scores)
     blocks, block = [], []
     for tag, value, dropped in items[start:end]:

@@ -71,6 +71,15 @@ def test_articles_are_found_with_and_without_marks(spark):
     assert extract_main_text(spark.createDataFrame([], "text int, html string")).count() == 0
 
 
+def test_text_before_a_long_dropped_block_is_kept(spark):
+    # Made-up page: the form has more words than the heading and lead before it.
+    lead, body = " ".join(["lead"] * 10), " ".join(["body"] * 100)
+    page = f"<body><div><h1>Heading</h1><p>{lead}</p><form>{'join our letter ' * 10}</form><div class='advert'>{'buy ' * 30}</div><p>{body}</p></div></body>"
+    marked = PAGE.format(open="<article>", close="</article>")
+    got = extract_main_text(spark.createDataFrame([(0, page), (1, marked)], "id int, html string")).where("id = 0").first()
+    assert got.text == f"Heading\n\n{lead}\n\n{body}"
+
+
 def test_best_run_equals_trying_all():
     draw = random.Random(1)
     for _ in range(300):
