@@ -5,8 +5,9 @@ from __future__ import annotations
 import html
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
@@ -28,6 +29,8 @@ SIDE_WORDS = frozenset(
     "nav navbar navigation menu breadcrumb breadcrumbs sidebar sidenav aside complementary widget footer masthead contentinfo toolbar "
     "comment comments disqus respond replies share sharing social related recommended newsletter subscribe signup login search pagination pager skip".split()
 )
+#: Names of reader comments, which can be longer than the article.
+THREADS = frozenset("comment comments disqus respond replies".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Marks that delimit the article on labelled pages.
 LABELS = ("article", "main")
@@ -48,6 +51,22 @@ def _beside(attributes: str) -> bool:
     return any(part.lower() in SIDE_WORDS for found in _SIDE_ATTRIBUTE.findall(attributes) for part in _NAME_PART.findall("".join(found)))
 
 
+def _thread(attributes: str) -> bool:
+    """Whether an element's whole class or id is a name of reader comments."""
+    return any(name.lower() in THREADS for found in _SIDE_ATTRIBUTE.findall(attributes) for name in "".join(found).split())
+
+
+def _closings(found: list[tuple[str, str, str]]) -> dict[int, int]:
+    """Where the elements that are closed start and end."""
+    opened, ends = defaultdict(list), {}
+    for i, (tag, end, _) in enumerate(found):
+        if tag and not end:
+            opened[tag].append(i)
+        elif tag and opened[tag]:
+            ends[opened[tag].pop()] = i
+    return ends
+
+
 def page_items(page: str) -> list[tuple[str, str, bool]]:
     """Texts ('' and the text) and tags (name, '' or '/') in page order, each with whether it lies in a dropped element."""
     found, at = [], 0
@@ -59,24 +78,35 @@ def page_items(page: str) -> list[tuple[str, str, bool]]:
             found.append((tag.lower(), m["end"] or m["end2"] or "", m["attributes"] or ""))
     if at < len(page):
         found.append(("", page[at:], ""))
-    closings = Counter(tag for tag, end, _ in found if end and tag)
-    items, inside, depth, labelled = [], "", 0, 0
-    for tag, value, attributes in found:
-        if tag and value:
-            closings[tag] -= 1
-        if inside:
-            depth += (tag == inside) * (-1 if value else 1)
-            items.append((tag, value, True))
-            inside = inside if depth else ""
-            continue
-        if tag in LABELS:
-            labelled += -1 if value else 1
-        # An element that is never closed would hide the rest of the page.
-        if tag and not value and tag not in VOID and closings[tag] > 0 and tag not in (*LABELS, "body", "html"):
-            if tag in DROPPED or (tag == "header" and labelled <= 0) or (attributes and _beside(attributes)):
-                inside, depth = tag, 1
-        items.append((tag, value, bool(inside)))
-    return items
+    # An element that is never closed would hide the rest of the page.
+    ends = _closings(found)
+    hidden, labelled, until = [False] * len(found), 0, -1
+    for i, (tag, value, attributes) in enumerate(found):
+        if i > until:
+            if tag in LABELS:
+                labelled += -1 if value else 1
+            elif i in ends and (tag in DROPPED or (tag == "header" and labelled <= 0) or (tag not in ("body", "html") and _thread(attributes))):
+                until = ends[i]
+        hidden[i] = i <= until
+    words = [0, *accumulate(0 if tag or out else len(value.split()) for (tag, value, _), out in zip(found, hidden, strict=True))]
+
+    marks = []
+    for label in LABELS:
+        spans = [(i, ends[i]) for i, (tag, _, _) in enumerate(found) if tag == label and i in ends and words[ends[i]] > words[i]]
+        marks += [max(spans, key=lambda s: words[s[1]] - words[s[0]])] if spans else []
+    first, last = marks[-1] if marks and found[marks[-1][0]][0] == "main" else (0, len(found))
+
+    def wraps(start: int, end: int) -> bool:
+        """Whether an element holds the longest article or most of the words, so that its name speaks of the page's layout."""
+        held = words[max(first, min(end, last))] - words[min(last, max(start, first))]
+        return 2 * held > words[last] - words[first] or any(start < a and b < end for a, b in marks)
+
+    until = -1
+    for i, (tag, _, attributes) in enumerate(found):
+        if i > until and not hidden[i] and i in ends and attributes and tag not in (*LABELS, "body", "html") and _beside(attributes) and not wraps(i, ends[i]):
+            until = ends[i]
+        hidden[i] |= i <= until
+    return [(tag, value, out) for (tag, value, _), out in zip(found, hidden, strict=True)]
 
 
 def score_weights(inside: Counter, outside: Counter) -> dict[str, float]:

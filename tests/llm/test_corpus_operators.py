@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from gridpanel.llm.grid_dedup import near_duplicate_vectors
 from gridpanel.llm.language_id import identify_languages
-from gridpanel.llm.main_text import best_run, extract_main_text
+from gridpanel.llm.main_text import best_run, extract_main_text, main_text
 from gridpanel.llm.mixing import mix_sources
 from gridpanel.llm.multi_index import nearest_vectors
 from gridpanel.llm.sharding import shard_documents
@@ -80,6 +80,19 @@ def test_text_before_a_long_dropped_block_is_kept(spark):
     assert got.text == f"Heading\n\n{lead}\n\n{body}"
 
 
+def test_wrappers_named_after_side_matter_keep_their_article():
+    # Made-up pages: the layout's name holds a word that also names menus and the like.
+    weights, text, talk = {"": 1.0, "div": -0.5, "p": -0.5}, " ".join(["body"] * 40), f"<p>{'I disagree ' * 60}</p>"
+    side = f'<div class="menu">Home</div><div id="comments">{talk}</div>'
+    for wrapper in ('div class="page has-sidebar"', 'div id="content-with-menu"', 'div role="complementary"'):
+        for tag in ("article", "main", "div"):
+            assert main_text(f"<body><{wrapper}><{tag}><p>{text}</p></{tag}>{side}</div></body>", weights) == text
+            assert main_text(f"<body><{wrapper}><{tag}><p>{text}</p></{tag}></div>{side}</body>", weights) == text
+    teaser = '<div class="related"><article>Read this too</article></div>'
+    assert main_text(f'<body><div class="with-menu"><article>{text}</article></div>{teaser}</body>', weights) == text
+    assert text in main_text(f'<body><div class="with-menu"><p>{text}</p></div>{teaser}</body>', weights)
+
+
 def test_best_run_equals_trying_all():
     draw = random.Random(1)
     for _ in range(300):
