@@ -10,7 +10,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
 from gridpanel.llm.chunks import text_bytes
-from gridpanel.llm.vectors import sampled
 from gridpanel.sources.sinks import run_folder, write_and_reload
 
 #: Byte trigrams are hashed to so many values.
@@ -19,6 +18,8 @@ GRAMS = 1 << 16
 TEXT_WEIGHT = 50.0
 #: Documents for which a wider group speaks in the prior of a narrower one.
 PRIOR_WEIGHT = 20.0
+#: Texts that teach a language's trigrams, however many languages there are.
+LEAST_TEXTS = 100
 #: No known language.
 UNKNOWN = "und"
 
@@ -39,12 +40,16 @@ def _spans(data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, np.ndarr
 
 
 def learn_languages(docs: DataFrame, text: str, declared: str, sample: int) -> tuple[list[str], np.ndarray]:
-    """Languages and the log-probabilities of trigrams in each, from up to ``sample`` rows that declare one.
+    """All declared languages and the log-probabilities of trigrams in each.
 
+    About ``sample`` rows teach them, dealt evenly to the languages, but ``LEAST_TEXTS`` of each if it has them.
     The last column stands for texts in no known language: every trigram is as likely.
     """
-    labelled = docs.select(F.col(declared).alias("language"), F.col(text).alias("text")).where("language IS NOT NULL")
-    rows = sampled(labelled, sample).where("length(text) > 2")
+    labelled = docs.select(F.col(declared).alias("language"), F.col(text).alias("text")).where("language IS NOT NULL AND octet_length(text) > 2")
+    sizes = {r.language: r["count"] for r in labelled.groupBy("language").count().collect()}  # a row for each language
+    share = max(LEAST_TEXTS, sample // max(1, len(sizes)))
+    # One partition, so each language's counts reach the driver once.
+    rows = labelled.sampleBy("language", {x: min(1.0, share / n) for x, n in sizes.items()}, seed=0).repartition(1)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
@@ -72,12 +77,14 @@ def identify_languages(
     declared language (how often texts of a language declare it), and the languages
     usual for the address suffix and for the host. Host counts are smoothed by those of
     the suffix, and these by those of the whole table. Missing evidence counts for
-    nothing. ``declared`` also labels up to ``sample`` texts that teach the trigrams.
+    nothing. ``declared`` also labels the texts that teach the trigrams: about ``sample``,
+    and some of every language that any row declares.
 
     Returns the key, language, probability and accepted. Not accepted are texts in no
     known language ('und'), those of fewer than three bytes, null and empty ones, and those whose
-    best language has a probability below ``least``. Every input row gives a row,
-    repeated and null keys included.
+    best language has a probability below ``least``. Where no row declares a language,
+    there is nothing to judge by: all texts of three bytes or more are accepted as 'und',
+    with a null probability. Every input row gives a row, repeated and null keys included.
     """
     spark, folder = docs.sparkSession, run_folder(docs.sparkSession, "language")
     none = F.lit(None).cast("string")
@@ -87,6 +94,11 @@ def identify_languages(
     )
     languages, table = learn_languages(rows, "text", "declared", sample)
     number = len(languages)
+    if languages == [UNKNOWN]:
+        return rows.select(
+            F.col("key").alias(key), F.lit(UNKNOWN).alias("language"), F.lit(None).cast("double").alias("probability"),
+            F.coalesce(F.octet_length("text") > 2, F.lit(False)).alias("accepted"),
+        )
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

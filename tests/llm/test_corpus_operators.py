@@ -144,3 +144,20 @@ def test_languages_of_held_out_texts(spark):
     assert all(got[i].language == ("aa" if i % 4 else "bb") and got[i].accepted for i in range(400))
     assert [got[i].accepted for i in (1000, 1001, 1002, None)] == [False, False, False, True]
     assert identify_languages(docs.limit(0), "read").count() == 0
+
+
+def test_rarely_declared_languages_are_known_in_large_tables(spark):
+    # Made-up texts: eight of 12,000 are each the only one in their language and script.
+    draw, starts = random.Random(6), (0x3B1, 0x430, 0x561, 0x5D0, 0x628, 0x915, 0x10D0, 0xAC00)
+    rows = [(i, " ".join("".join(draw.choices(["ba", "ko", "ti"], k=3)) for _ in range(8)), "aa") for i in range(12_000)]
+    for n, start in enumerate(starts):
+        rows[700 + 1500 * n] = (700 + 1500 * n, " ".join("".join(chr(start + draw.randrange(6)) for _ in range(5)) for _ in range(30)), f"r{n}")
+    got = identify_languages(spark.createDataFrame(rows, "doc_id int, text string, declared string"), declared=F.col("declared"))
+    assert got.where("NOT accepted").count() == 0
+    assert {r.doc_id: r.language for r in got.where("language != 'aa'").collect()} == {700 + 1500 * n: f"r{n}" for n in range(len(starts))}
+
+
+def test_texts_are_kept_when_no_row_declares_a_language(spark):
+    docs = spark.createDataFrame([(1, "some words"), (2, ""), (3, None), (None, "more words")], "doc_id int, text string")
+    got = {r.doc_id: (r.language, r.accepted) for r in identify_languages(docs).collect()}
+    assert got == {1: ("und", True), 2: ("und", False), 3: ("und", False), None: ("und", True)}
