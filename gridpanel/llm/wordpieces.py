@@ -46,6 +46,9 @@ class PieceCounter:
     States are the nodes of the vocabulary's trie. Where no child fits the next
     symbol, the failure link leads to the node of the text that is left once the
     longest pieces are taken off, and ``popped`` says how many pieces those were.
+    A piece without the end mark cannot take a word's last byte, as that would leave
+    the bare mark. So ``ending`` holds how many pieces spell a node's text at a word's
+    end, with shorter pieces where needed (0: none do).
     """
 
     def __init__(self, vocabulary: Iterable[tuple[int, ...]]):
@@ -60,26 +63,37 @@ class PieceCounter:
                     whole.append(False)
                 node = self.child[node][symbol]
             whole[node] = node > 0
-        self.link, self.popped = [-1] * len(self.child), [0] * len(self.child)
+        self.link, self.popped, self.ending = [-1] * len(self.child), [0] * len(self.child), [0] * len(self.child)
+        bare = WORD_END in self.child[0]
+        self.ending[0] = int(bare)
         queue = deque([0])
         while queue:
             parent = queue.popleft()
             for symbol, node in self.child[parent].items():
                 queue.append(node)
-                if whole[node]:
-                    self.link[node], self.popped[node] = 0, 1
-                    continue
                 rest, count = self.link[parent], self.popped[parent]
                 while rest >= 0 and symbol not in self.child[rest]:
                     count += self.popped[rest]
                     rest = self.link[rest]
                 if rest >= 0:
-                    self.link[node], self.popped[node] = self.child[rest][symbol], count
+                    rest = self.child[rest][symbol]
+                if WORD_END in self.child[node]:
+                    self.ending[node] = 1
+                elif whole[node] and bare:
+                    self.ending[node] = 2
+                elif rest >= 0 and self.ending[rest]:
+                    self.ending[node] = count + self.ending[rest]
+                if whole[node]:
+                    self.link[node], self.popped[node] = 0, 1
+                elif rest >= 0:
+                    self.link[node], self.popped[node] = rest, count
 
     def count(self, word: Iterable[int]) -> int:
         """Pieces of a word; 1 (an unknown word) if the vocabulary cannot spell it."""
         node = total = 0
         for symbol in word:
+            if symbol == WORD_END:
+                return total + self.ending[node] if self.ending[node] else 1
             while symbol not in self.child[node]:
                 total += self.popped[node]
                 node = self.link[node]

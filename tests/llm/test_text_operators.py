@@ -69,6 +69,26 @@ def test_piece_counts_equal_greedy_matching():
         assert counter.count(word) == greedy(word)
 
 
+def test_piece_counts_with_the_real_vocabulary():
+    vocabulary = wordpieces.read_vocabulary(tokenizer_path("word_bpe_49k.json"))
+    counter, known, draw = wordpieces.PieceCounter(vocabulary), set(vocabulary), random.Random(8)
+    assert (wordpieces.WORD_END,) not in known
+
+    def greedy(word):
+        """Longest pieces first; the last one carries the end mark."""
+        at = count = 0
+        while at < len(word):
+            at = next(e for e in range(len(word), at, -1) if e != len(word) - 1 and word[at:e] in known)
+            count += 1
+        return count
+
+    words = ["für", "ciónue", "the", "é", "一"] + ["".join(draw.choices("aeinorstéüßçñ一", k=draw.randrange(1, 14))) for _ in range(3000)]
+    for word in words:
+        symbols = (*word.encode(), wordpieces.WORD_END)
+        assert counter.count(symbols) == greedy(symbols), word
+    assert [counter.count((*w.encode(), wordpieces.WORD_END)) for w in words[:2]] == [3, 4]
+
+
 def test_counts_of_odd_rows(spark):
     rows = [(1, None), (2, ""), (3, "the the"), (3, "the the"), (None, "the")]
     got = wordpieces.count_pieces(table(spark, rows), tokenizer_path("word_bpe_49k.json")).collect()
