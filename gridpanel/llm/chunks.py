@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Bytes of text that are cut and looked up at a time.
 BLOCK_BYTES = 4 << 20
@@ -70,6 +71,21 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, bounds - bounds[0]
 
 
+def portions(texts: pa.Array, rows: int, size: int) -> Iterator[slice]:
+    """Cuts a column of texts into runs of up to ``rows`` texts and about ``size`` bytes.
+
+    A longer text is a run of its own. So what a worker holds at a time doesn't depend on
+    how many texts arrive together.
+    """
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    at = 0
+    while at < len(ends):
+        before = int(ends[at - 1]) if at else 0
+        end = max(at + 1, min(at + rows, int(np.searchsorted(ends, before + size, side="right"))))
+        yield slice(at, end)
+        at = end
+
+
 def blocks(data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Cuts the bytes of many texts into blocks: each block's position and its chunk starts.
 

@@ -15,6 +15,8 @@ from gridpanel.llm.multi_index import nearest_vectors
 from gridpanel.llm.ngram_join import similar_documents
 from gridpanel.llm.packing import pack
 from gridpanel.llm.sharding import shard_documents
+from gridpanel.llm.text_scores import score_texts
+from gridpanel.llm.whitening import whiten
 from gridpanel.llm.wordpieces import count_pieces
 from gridpanel.sources.sinks import run_folder
 from gridpanel.sources.tables import table_path
@@ -100,6 +102,16 @@ def nearest_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
     return nearest_vectors(spark.read.parquet(table_path(source_dir, "embeddings")), F.col("vec_id") % 20 == 0)
 
 
+def whitened_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All embeddings on their four leading principal components, each with unit variance."""
+    return whiten(spark.read.parquet(table_path(source_dir, "embeddings")))
+
+
+def text_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Probability of every document under a model of about four fifths of them."""
+    return score_texts(documents(spark, source_dir), training=F.crc32(F.col("doc_id").cast("string")) % 5 != 1)
+
+
 def languages_of(docs: DataFrame) -> DataFrame:
     """Language of each document, given the language it declares and its source as host."""
     return identify_languages(docs, declared=F.col("lang"), host=F.col("source"))
