@@ -15,18 +15,20 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text that are cut and looked up at a time.
-BLOCK_BYTES = 4 << 20
-#: Chunks whose results a worker keeps.
-KEPT_CHUNKS = 400_000
+BLOCK_BYTES = 1 << 20
+#: Chunks whose results a worker keeps, and chunks worked out at a time.
+KEPT_CHUNKS, WORKED_CHUNKS = 400_000, 2000
 
 _WORD, _STOP, _SPACE, _LINE, _INK, _ASCII_INK = 1, 2, 4, 8, 16, 32
 
 
 def _byte_classes() -> np.ndarray:
     """Classes of bytes. Ink starts a character that is surely not white space:
-    visible ASCII, or a lead byte whose characters include none."""
+    visible ASCII, or a lead byte whose characters include none. A "<" may begin a special
+    token, before which tokenizers treat white space as at the end of a text."""
     table = np.zeros(256, np.uint8)
     table[0x21:0x7F] |= _INK | _ASCII_INK
+    table[ord("<")] = 0
     table[0xC3:0xE0] |= _INK
     table[0xE4:0xF5] |= _INK
     for low, high in (("0", "9"), ("A", "Z"), ("a", "z")):
@@ -127,9 +129,12 @@ class ChunkTable:
         chunks = coded.dictionary.to_pylist()
         rows = np.fromiter((self.rows.get(c, -1) for c in chunks), np.int64, len(chunks))
         new = np.flatnonzero(rows < 0)
-        found = self.work([chunks[i].decode("utf-8", "replace") for i in new]) if len(new) else []
-        lengths = np.concatenate([self.lengths, np.fromiter(map(len, found), np.int64, len(found))])
-        values = np.concatenate([self.values, np.fromiter((v for x in found for v in x), np.uint32)])
+        all_lengths, all_values = [self.lengths], [self.values]
+        for at in range(0, len(new), WORKED_CHUNKS):
+            found = self.work([chunks[i].decode("utf-8", "replace") for i in new[at : at + WORKED_CHUNKS]])
+            all_lengths.append(np.fromiter(map(len, found), np.int64, len(found)))
+            all_values.append(np.fromiter((v for x in found for v in x), np.uint32))
+        lengths, values = np.concatenate(all_lengths), np.concatenate(all_values)
         rows[new] = len(self.lengths) + np.arange(len(new))
         if len(lengths) <= self.kept:
             self.rows.update(zip((chunks[i] for i in new), rows[new].tolist(), strict=True))
@@ -160,16 +165,12 @@ _ENCODERS: dict[str, ChunkTable] = {}
 
 
 def encoder(path: str) -> ChunkTable:
-    """Token ids by a tokenizer file, one table for each worker process.
-
-    Strings of special tokens inside a text are ordinary text.
-    """
+    """Token ids by a tokenizer file, one table for each worker process."""
     if path not in _ENCODERS:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_file(path)
-        tokenizer.encode_special_tokens = True
         _ENCODERS[path] = ChunkTable(lambda chunks: [x.ids for x in tokenizer.encode_batch_fast(chunks, add_special_tokens=False)])
     return _ENCODERS[path]
 

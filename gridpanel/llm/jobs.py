@@ -112,9 +112,9 @@ def text_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     return score_texts(documents(spark, source_dir), training=F.crc32(F.col("doc_id").cast("string")) % 5 != 1)
 
 
-def languages_of(docs: DataFrame) -> DataFrame:
+def languages_of(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     """Language of each document, given the language it declares and its source as host."""
-    return identify_languages(docs, declared=F.col("lang"), host=F.col("source"))
+    return identify_languages(docs, key, declared=F.col("lang"), host=F.col("source"))
 
 
 def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:

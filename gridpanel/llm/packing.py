@@ -8,7 +8,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from gridpanel.llm.chunks import encoder, with_end
+from gridpanel.llm.chunks import ChunkTable, encoder, portions, with_end
+
+#: Documents and bytes of text that a task cuts at a time.
+CUT_ROWS, CUT_BYTES = 1000, 1 << 20
 
 PIECES = "start long, length long, doc_tokens long, ids binary"
 
@@ -40,22 +43,26 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, key: str = "doc_id", text
     if longest < 1 or longest & (longest - 1):
         raise ValueError(f"longest must be a power of two, not {longest}")
 
+    def pieces(table: ChunkTable, keys: pa.Array, texts: pa.Array) -> Iterator[pa.RecordBatch]:
+        ids, bounds = with_end(*table.per_text(texts), end_id)
+        tokens = np.diff(bounds)
+        doc, length = piece_lengths(tokens, longest)
+        ends = np.cumsum(length)
+        payload = pa.Array.from_buffers(
+            pa.large_binary(), len(length), [None, pa.py_buffer(np.concatenate([[0], ends * 4]).astype(np.int64)), pa.py_buffer(ids.astype("<u4"))]
+        )
+        for at in range(0, len(length), 10_000):
+            part = slice(at, at + 10_000)
+            yield pa.RecordBatch.from_arrays(
+                [keys.take(pa.array(doc[part])), pa.array(ends[part] - length[part] - bounds[:-1][doc[part]]), pa.array(length[part]), pa.array(tokens[doc[part]]), payload[at : at + 10_000].cast(pa.binary())],
+                names=["key", "start", "length", "doc_tokens", "ids"],
+            )
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = encoder(tokenizer)
         for batch in batches:
-            ids, bounds = with_end(*table.per_text(batch.column(1)), end_id)
-            tokens = np.diff(bounds)
-            doc, length = piece_lengths(tokens, longest)
-            ends = np.cumsum(length)
-            payload = pa.Array.from_buffers(
-                pa.large_binary(), len(length), [None, pa.py_buffer(np.concatenate([[0], ends * 4]).astype(np.int64)), pa.py_buffer(ids.astype("<u4"))]
-            )
-            for at in range(0, len(length), 10_000):
-                part = slice(at, at + 10_000)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(doc[part])), pa.array(ends[part] - length[part] - bounds[:-1][doc[part]]), pa.array(length[part]), pa.array(tokens[doc[part]]), payload[at : at + 10_000].cast(pa.binary())],
-                    names=["key", "start", "length", "doc_tokens", "ids"],
-                )
+            for run in portions(batch.column(1), CUT_ROWS, CUT_BYTES):
+                yield from pieces(table, batch.column(0)[run], batch.column(1)[run])
 
     rows = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
     kind = rows.schema["key"].dataType.simpleString()

@@ -27,7 +27,7 @@ def tokenizer_path(name):
 
 def texts(count=300, seed=1):
     draw = random.Random(seed)
-    letters = list("abAB19.,'! \n\té»́ ") + [" ", " ", "<|endoftext|>"]
+    letters = list("abAB19.,'! \n\té»́ ") + [" ", " ", "<", "<|endoftext|>", "<|startoftext|>"]
     return [None, "", " ", "a", "it's.  don't,\n\nyes"] + ["".join(draw.choices(letters, k=draw.randrange(60))) for _ in range(count)]
 
 
@@ -38,7 +38,6 @@ def table(spark, rows):
 
 def encoded(name, values):
     tokenizer = Tokenizer.from_file(tokenizer_path(name))
-    tokenizer.encode_special_tokens = True
     return [e.ids for e in tokenizer.encode_batch([v or "" for v in values], add_special_tokens=False)]
 
 
