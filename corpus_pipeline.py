@@ -18,27 +18,55 @@ from gridpanel.sources.sinks import run_folder, write_and_reload
 from gridpanel.sources.tables import table_path
 
 
+#: Number of a row within a stage; documents may share an id or have none.
+ROW = "_row"
+
+
+def numbered(spark: SparkSession, docs: DataFrame, stage: str) -> DataFrame:
+    """The documents with a number for each row, written so that every later read finds the same numbers."""
+    return write_and_reload(spark, docs.withColumn(ROW, F.monotonically_increasing_id()), f"{run_folder(spark, stage)}/rows")[0]
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents whose text is in no known language."""
-    refused = languages_of(docs).where("NOT accepted").select("doc_id")
-    return docs.join(refused, "doc_id", "left_anti").select(docs.columns)
+    """Drops documents whose text is in no known language.
+
+    Each row is judged by its own text, whatever its id. Null, empty and one- or
+    two-byte texts are dropped. Where no row declares a language, all others stay.
+    """
+    rows = numbered(spark, docs, "known-languages")
+    refused = languages_of(rows, key=ROW).where("NOT accepted").select(ROW)
+    return rows.join(refused, ROW, "left_anti").select(docs.columns)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one document of each group of near copies: the one with the smallest doc_id."""
-    groups = similar_documents(docs)
-    copies = groups.where("component_id < doc_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keeps one row of each group of near copies: the one with the smallest doc_id.
+
+    Rows are compared by their texts alone, so exact copies leave one row even where they
+    share an id or have none, and no other text goes with them. A row without an id stays
+    only if none of its group has one. Null texts and those without words have no copies.
+    """
+    rows = numbered(spark, docs, "one-of-similar")
+    groups = similar_documents(rows, key=ROW).select(ROW, "component_id").join(rows.select(ROW, "doc_id"), ROW)
+    chosen = groups.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW)).alias("first"))
+    copies = groups.select(ROW).join(chosen.select(F.col(f"first.{ROW}").alias(ROW)), ROW, "left_anti")
+    return rows.join(copies, ROW, "left_anti").select(docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Selects documents by the target mixture; those read in several epochs are repeated."""
+    """Selects documents by the target mixture; those read in several epochs are repeated.
+
+    Null languages and sources are groups of their own, and a null text has no words to
+    count. Rows that share an id are chosen together.
+    """
     chosen = mixed(docs)
     return chosen.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cuts documents into training sequences of up to 4096 ids, the ids included."""
+    """Cuts documents into training sequences of up to 4096 ids, the ids included.
+
+    A null or empty text is a single end id. Rows that share an id or have none are cut one by one.
+    """
     return pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), end_id=2)
 
 
