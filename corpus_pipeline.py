@@ -18,23 +18,18 @@ from gridpanel.sources.sinks import run_folder, write_and_reload
 from gridpanel.sources.tables import table_path
 
 
-#: Number of a row within a stage; documents may share an id or have none.
+#: What tells rows apart within a stage: a hash of their content, as documents may share an id or have none.
 ROW = "_row"
 
 
-def numbered(spark: SparkSession, docs: DataFrame, stage: str) -> DataFrame:
-    """The documents with a number for each row, written so that every later read finds the same numbers."""
-    return write_and_reload(spark, docs.withColumn(ROW, F.monotonically_increasing_id()), f"{run_folder(spark, stage)}/rows")[0]
-
-
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents whose text is in no known language.
 
     Each row is judged by its own text, whatever its id. Null, empty and one- or
     two-byte texts are dropped. Where no row declares a language, all others stay.
     """
-    rows = numbered(spark, docs, "known-languages")
-    refused = languages_of(rows, key=ROW).where("NOT accepted").select(ROW)
+    rows = docs.withColumn(ROW, F.xxhash64("text", "lang", F.isnull("lang"), "source"))
+    refused = languages_of(rows, key=ROW).where("NOT accepted").select(ROW).distinct()
     return rows.join(refused, ROW, "left_anti").select(docs.columns)
 
 
@@ -43,13 +38,15 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     Rows are compared by their texts alone, so exact copies leave one row even where they
     share an id or have none, and no other text goes with them. A row without an id stays
-    only if none of its group has one. Null texts and those without words have no copies.
+    only if none of its group has one. Null texts and those without words have no near
+    copies; of those that share an id, too, one stays.
     """
-    rows = numbered(spark, docs, "one-of-similar")
-    groups = similar_documents(rows, key=ROW).select(ROW, "component_id").join(rows.select(ROW, "doc_id"), ROW)
+    rows = docs.withColumn(ROW, F.xxhash64("text", "doc_id"))
+    groups = similar_documents(rows, key=ROW).select(ROW, "component_id").distinct().join(rows.select(ROW, "doc_id").distinct(), ROW)
+    groups, _ = write_and_reload(spark, groups, f"{run_folder(spark, 'near-copies')}/groups")
     chosen = groups.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW)).alias("first"))
     copies = groups.select(ROW).join(chosen.select(F.col(f"first.{ROW}").alias(ROW)), ROW, "left_anti")
-    return rows.join(copies, ROW, "left_anti").select(docs.columns)
+    return rows.dropDuplicates([ROW]).join(copies, ROW, "left_anti").select(docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
