@@ -24,13 +24,13 @@ FEATURES = (
 SPLITS = ("train", "validation", "test")
 
 
-def model_frame(fact: DataFrame) -> DataFrame:
+def _with_features(fact: DataFrame, *others: str) -> DataFrame:
     w = Window.partitionBy("country_code").orderBy("month")
     y = F.col(TARGET)
     prev3 = w.rowsBetween(-3, -1)
     angle = F.lit(2.0 * math.pi) * F.month("month") / F.lit(12.0)
-    frame = fact.select(
-        "country_name", "country_code", "month", y.alias(TARGET),
+    return fact.select(
+        "country_name", "country_code", "month", *others, y.alias(TARGET),
         F.lag(y, 1).over(w).alias("carbon_intensity_lag_1"),
         F.lag(y, 12).over(w).alias("carbon_intensity_lag_12"),
         F.when(F.count(y).over(prev3) == 3, F.avg(y).over(prev3)).alias("carbon_intensity_rolling_3"),
@@ -41,7 +41,18 @@ def model_frame(fact: DataFrame) -> DataFrame:
         F.sin(angle).alias("target_month_sin"),
         F.cos(angle).alias("target_month_cos"),
     )
-    return frame.dropna(subset=[TARGET, *FEATURES])
+
+
+def model_frame(fact: DataFrame) -> DataFrame:
+    """Target and features of every month for which all are known."""
+    return _with_features(fact).dropna(subset=[TARGET, *FEATURES])
+
+
+def next_month_frame(fact: DataFrame) -> DataFrame:
+    """Features of each area's next, not yet reported month, where all are known."""
+    coming = fact.groupBy("country_code").agg(F.add_months(F.max("month"), 1).alias("month"), F.lit(True).alias("coming"))
+    rows = fact.withColumn("coming", F.lit(False)).unionByName(coming, allowMissingColumns=True)
+    return _with_features(rows, "coming").where("coming").dropna(subset=FEATURES).drop("coming", TARGET)
 
 
 def split_label(month: F.Column, cfg: PanelConfig = DEFAULTS) -> F.Column:

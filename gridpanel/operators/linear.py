@@ -25,7 +25,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from gridpanel.operators.features import FEATURES, TARGET
 
@@ -61,6 +61,19 @@ class LinearModel:
             expr = expr + F.lit(float(w)) * F.col(name)
         return expr
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Writes the model as a table of one row."""
+        numbers = (part.tolist() for part in (self.weights, self.center, self.scale))
+        row = (self.spec.family, float(self.spec.alpha), self.spec.l1_ratio, float(self.intercept), *numbers, {a: float(v) for a, v in self.area_effects.items()})
+        schema = ("family string, alpha double, l1_ratio double, intercept double, weights array<double>, "
+                  "center array<double>, scale array<double>, area_effects map<string, double>")
+        spark.createDataFrame([row], schema).coalesce(1).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> LinearModel:
+        r = spark.read.parquet(path).first()
+        return cls(LinearSpec(r.family, r.alpha, r.l1_ratio), r.intercept, *(np.array(r[n]) for n in ("weights", "center", "scale")), r.area_effects)
+
 
 @dataclass
 class YearStats:

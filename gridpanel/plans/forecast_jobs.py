@@ -2,9 +2,10 @@
 
 The model frame is stored once per warehouse; linear models are fitted
 from per-year Gram statistics (one Spark pass for every fold and
-candidate), tree ensembles as MLlib pipelines whose fits run as concurrent
-Spark jobs from a small thread pool. Searches keep their refitted winners
-so later jobs score the same models; those of tree searches are saved.
+candidate), random forests as MLlib pipelines whose fits run as concurrent
+Spark jobs from a small thread pool, and all boosted models of a search
+side by side. Searches save their scores and refitted winners, so later jobs
+and applications score the same models.
 """
 
 from __future__ import annotations
@@ -12,13 +13,13 @@ from __future__ import annotations
 import hashlib
 import itertools
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import replace
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from gridpanel.operators import features as ft
-from gridpanel.operators import linear, trees
+from gridpanel.operators import boosting, linear, trees
+from gridpanel.operators.intervals import interval_backtest
 from gridpanel.operators.metrics import regression_metrics, score_columns
 from gridpanel.operators.ranking import asc, global_rank
 from gridpanel.plans.warehouse import Warehouse
@@ -40,7 +41,7 @@ FOREST_GRID = [
     for d, leaf, frac in itertools.product((3, 5, 8, None), (2, 5, 10), (0.7, 1.0))
 ]
 BOOSTING_GRID = [
-    trees.BoostingSpec(n, lr, d, leaf)
+    boosting.BoostingSpec(n, lr, d, leaf)
     for n, lr, d, leaf in itertools.product((100, 200), (0.03, 0.05, 0.10), (2, 3), (5, 10))
 ]
 SEARCH_THREADS = 8
@@ -160,33 +161,32 @@ def _fold_rows(wh: Warehouse, year: int) -> tuple[DataFrame, DataFrame]:
     return fold_train, fold_valid
 
 
-def linear_grid_search(wh: Warehouse) -> DataFrame:
-    key = "_linear_search"
-    if key in wh.extras:
-        return wh.extras[key]
+def _search_linear(wh: Warehouse, grid) -> tuple[DataFrame, linear.LinearModel]:
+    """Ranked fold scores of every linear setting, and the refitted winner."""
     st = _stats(wh)
-    cv, tr = {s: [] for s in CV_LINEAR_GRID}, {s: [] for s in CV_LINEAR_GRID}
+    cv, tr = {s: [] for s in grid}, {s: [] for s in grid}
     for year in wh.cfg.fold_years:
         years = [y for y in st.n if y < year]
-        models = linear.fit_many(st, years, CV_LINEAR_GRID)
+        models = linear.fit_many(st, years, grid)
         fold_train, fold_valid = _fold_rows(wh, year)
         labelled = {s.label: m for s, m in models.items()}
         valid_rows, preds = linear.with_predictions(fold_valid, labelled)
         train_rows, _ = linear.with_predictions(fold_train, labelled)
         v, t = _mae_sweep(valid_rows, preds), _mae_sweep(train_rows, preds)
-        for s in CV_LINEAR_GRID:
+        for s in grid:
             cv[s].append(v[s.label][0])
             tr[s].append(t[s.label][0])
-    data = [(s.family, float(s.alpha), s.l1_ratio, _mean(cv[s]), _mean(tr[s])) for s in CV_LINEAR_GRID]
+    data = [(s.family, float(s.alpha), s.l1_ratio, _mean(cv[s]), _mean(tr[s]), i) for i, s in enumerate(grid)]
     df = wh.spark.createDataFrame(
-        data, "family string, alpha double, l1_ratio double, mean_cv_mae double, mean_train_mae double")
+        data, "family string, alpha double, l1_ratio double, mean_cv_mae double, mean_train_mae double, position int")
     w = Window.orderBy(F.col("mean_cv_mae").asc_nulls_last(), "family", "alpha", F.col("l1_ratio").asc_nulls_first())
     df = df.withColumn("rank", F.row_number().over(w).cast("int")).withColumn("selected", F.col("rank") == 1)
-    best = df.where("selected").first()
-    spec = linear.LinearSpec(best.family, best.alpha, best.l1_ratio)
-    wh.extras["_linear_winner"] = linear.fit(st, _train_years(wh), spec)
-    wh.extras[key] = df
-    return df
+    df = df.select(*[c for c in df.columns if c != "position"], "position")
+    return df, linear.fit(st, _train_years(wh), grid[df.where("selected").first().position])
+
+
+def linear_grid_search(wh: Warehouse) -> DataFrame:
+    return _search(wh, "linear", CV_LINEAR_GRID)
 
 
 def _mean(xs):
@@ -238,71 +238,86 @@ def random_forest_intensity_forecast(spark: SparkSession, source_dir: str) -> Da
 
 def boosted_trees_intensity_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     """100-tree gradient boosting (seed 42) fitted on training rows, predicting training and validation rows."""
-    return _tree_forecast(Warehouse.open(spark, source_dir), trees.BoostingSpec())
+    return _tree_forecast(Warehouse.open(spark, source_dir), boosting.BoostingSpec())
 
 
-def _boosting_results(grid, folds) -> list[tuple]:
-    """Fold errors of all boosting settings: (setting, year, validation MAE, training MAE).
+def _training_rows_id(wh: Warehouse) -> str:
+    """What tells training rows apart from others, whatever their order and the files they come from.
 
-    Settings that differ only in the number of trees share one fit, and all fits of a
-    fold share its encoded rows.
+    Numbers count to six decimals, as sums differ in their last digits from run to run.
     """
-    longest = {}
-    for s in grid:
-        rest = replace(s, trees=0)
-        longest[rest] = max(longest.get(rest, 0), s.trees)
-    encoded = {}
-    for year, (tr_rows, va_rows) in folds.items():
-        if not va_rows.isEmpty() and not tr_rows.isEmpty():
-            train, valid = (r.withColumnRenamed("actual", ft.TARGET) for r in (tr_rows, va_rows))
-            encoding = trees.encode(train)
-            encoded[year] = encoding.transform(train).cache(), encoding.transform(valid).cache()
-    fits = list(itertools.product(encoded, longest))
-
-    def errors(fit):
-        year, rest = fit
-        return trees.boosting_errors(replace(rest, trees=longest[rest]), *encoded[year])
-
-    with ThreadPoolExecutor(max_workers=SEARCH_THREADS) as pool:
-        found = dict(zip(fits, pool.map(errors, fits), strict=True))
-    for rows in itertools.chain(*encoded.values()):
-        rows.unpersist()
-    results = []
-    for s, year in itertools.product(grid, folds):
-        valid, train = found.get((year, replace(s, trees=0)), (None, None))
-        results.append((s, year, valid and valid[s.trees - 1], train and train[s.trees - 1]))
-    return results
+    if "_training_rows_id" not in wh.extras:
+        numbers = [F.round(c, 6) + F.lit(0.0) for c in (ft.TARGET, *ft.FEATURES)]
+        row = F.xxhash64("country_code", "month", *numbers)
+        train = split_frame(wh).where(F.col("split") == "train")
+        found = train.agg(F.count(F.lit(1)), F.bit_xor(row), F.sum(row.cast("decimal(38,0)"))).first()
+        wh.extras["_training_rows_id"] = " ".join(map(str, found))
+    return wh.extras["_training_rows_id"]
 
 
-def _tree_search(wh: Warehouse, grid, name: str) -> DataFrame:
+def _search(wh: Warehouse, name: str, grid) -> DataFrame:
     """Scores of a search, whose refitted winner goes to ``wh.extras``.
 
-    Both are saved for this input, these settings and this grid, so later
-    applications score the same winner without another search.
+    Both are saved for these training rows, settings and grid. Later applications load
+    them, and search again only when the training rows have changed.
     """
     key = f"_{name}_search"
     if key in wh.extras:
         return wh.extras[key]
     spark = wh.spark
-    search = hashlib.sha1(repr((wh.fingerprint, wh.cfg, grid)).encode()).hexdigest()[:16]
+    search = hashlib.sha1(repr((_training_rows_id(wh), wh.cfg, grid)).encode()).hexdigest()[:16]
     place = f"{sinks.output_root(spark)}/gridpanel/searches/{name}-{search}"
     folder = sinks.announced(spark, place)
     if folder is None:
         folder = sinks.run_folder(spark, f"{name}-search")
-        scores, best = _search_trees(wh, grid, name)
+        scores, winner = {"linear": _search_linear, "forest": _search_forest, "boosting": _search_boosting}[name](wh, grid)
         scores.coalesce(1).write.parquet(f"{folder}/scores")
-        train = split_frame(wh).where(F.col("split") == "train")
-        trees.fit(best, train).write().save(f"{folder}/winner")
+        if name == "linear":
+            winner.save(spark, f"{folder}/winner")
+        else:
+            trees.save(winner, spark, f"{folder}/winner")
         sinks.announce(spark, place, folder)
     scores = spark.read.parquet(f"{folder}/scores")
     best = grid[scores.where("selected").first().position]
-    wh.extras[f"_{name}_winner"] = (best, PipelineModel.load(f"{folder}/winner"))
+    if name == "linear":
+        wh.extras["_linear_winner"] = linear.LinearModel.load(spark, f"{folder}/winner")
+    else:
+        wh.extras[f"_{name}_winner"] = (best, trees.load(best, spark, f"{folder}/winner"))
     wh.extras[key] = scores.drop("position")
     return wh.extras[key]
 
 
-def _search_trees(wh: Warehouse, grid, name: str) -> tuple[DataFrame, object]:
-    """Ranked fold scores of every setting, with its position in the grid, and the best setting."""
+def _ranked(scored: list[tuple]) -> tuple[int, list[tuple]]:
+    """Position of the best of (setting, validation error, training error), and the tail of each row of the scores."""
+    order = sorted(range(len(scored)), key=lambda i: (scored[i][1] is None, scored[i][1] or 0.0, i))
+    rank = {i: r + 1 for r, i in enumerate(order)}
+    return order[0], [(v, t, rank[i], rank[i] == 1, i) for i, (_s, v, t) in enumerate(scored)]
+
+
+SCORE_COLUMNS = "mean_cv_mae double, mean_train_mae double, rank int, selected boolean, position int"
+
+
+def _search_boosting(wh: Warehouse, grid) -> tuple[DataFrame, boosting.BoostedTrees]:
+    """Ranked fold scores of every boosting setting, and the winner fitted on all training rows.
+
+    The models of all folds and those on all training rows grow together.
+    """
+    year = F.year("month")
+    train = split_frame(wh).where(F.col("split") == "train")
+    taught = {str(y): year < y for y in wh.cfg.fold_years} | {"all": F.lit(True)}
+    errors, models = boosting.grow_together(train, grid, taught, {str(y): year == y for y in wh.cfg.fold_years})
+    folds = {s: [e for y in wh.cfg.fold_years if (e := errors.get((str(y), s))) and e[0] is not None] for s in grid}
+    best, tails = _ranked([(s, _mean([v for v, _ in folds[s]]), _mean([t for _, t in folds[s]])) for s in grid])
+    data = [(s.trees, float(s.learning_rate), s.max_depth, s.min_leaf, *map(_plain, tail)) for s, tail in zip(grid, tails, strict=True)]
+    return wh.spark.createDataFrame(data, f"trees int, learning_rate double, max_depth int, min_leaf int, {SCORE_COLUMNS}"), models["all", grid[best]]
+
+
+def _plain(x):
+    return x.item() if hasattr(x, "item") else x
+
+
+def _search_forest(wh: Warehouse, grid) -> tuple[DataFrame, PipelineModel]:
+    """Ranked fold scores of every forest setting, and the winner refitted on all training rows."""
     folds = {y: _fold_rows(wh, y) for y in wh.cfg.fold_years}
     for tr_rows, va_rows in folds.values():
         tr_rows.cache()
@@ -312,59 +327,41 @@ def _search_trees(wh: Warehouse, grid, name: str) -> tuple[DataFrame, object]:
         spec, year = task
         tr_rows, va_rows = folds[year]
         if va_rows.isEmpty() or tr_rows.isEmpty():
-            return spec, year, None, None
+            return spec, None, None
         renamed = tr_rows.withColumnRenamed("actual", ft.TARGET)
         model = trees.fit(spec, renamed)
-        v = trees.predict(model, va_rows.withColumnRenamed("actual", ft.TARGET)).agg(
-            F.avg(F.abs(F.col(ft.TARGET) - F.col("predicted")))).first()[0]
-        t = trees.predict(model, renamed).agg(F.avg(F.abs(F.col(ft.TARGET) - F.col("predicted")))).first()[0]
-        return spec, year, v, t
+        v, t = (
+            trees.predict(model, rows).agg(F.avg(F.abs(F.col(ft.TARGET) - F.col("predicted")))).first()[0]
+            for rows in (va_rows.withColumnRenamed("actual", ft.TARGET), renamed)
+        )
+        return spec, v, t
 
-    if name == "boosting":
-        results = _boosting_results(grid, folds)
-    else:
-        with ThreadPoolExecutor(max_workers=SEARCH_THREADS) as pool:
-            results = list(pool.map(run, [(s, y) for s in grid for y in folds]))
+    with ThreadPoolExecutor(max_workers=SEARCH_THREADS) as pool:
+        results = list(pool.map(run, [(s, y) for s in grid for y in folds]))
     for tr_rows, va_rows in folds.values():
         tr_rows.unpersist()
         va_rows.unpersist()
-    cv = {s: [] for s in grid}
-    tr = {s: [] for s in grid}
-    for spec, _year, v, t in results:
-        if v is not None:
-            cv[spec].append(v)
-            tr[spec].append(t)
-    scored = [(s, _mean(cv[s]), _mean(tr[s])) for s in grid]
-    order = sorted(range(len(scored)), key=lambda i: (scored[i][1] is None, scored[i][1] or 0.0, i))
-    rank = {i: r + 1 for r, i in enumerate(order)}
-    if name == "forest":
-        data = [(s.max_depth, s.min_leaf, float(s.feature_fraction), m, t, rank[i], rank[i] == 1, i)
-                for i, (s, m, t) in enumerate(scored)]
-        schema = ("max_depth int, min_leaf int, feature_fraction double, mean_cv_mae double, "
-                  "mean_train_mae double, rank int, selected boolean, position int")
-    else:
-        data = [(s.trees, float(s.learning_rate), s.max_depth, s.min_leaf, m, t, rank[i], rank[i] == 1, i)
-                for i, (s, m, t) in enumerate(scored)]
-        schema = ("trees int, learning_rate double, max_depth int, min_leaf int, mean_cv_mae double, "
-                  "mean_train_mae double, rank int, selected boolean, position int")
-    return wh.spark.createDataFrame(data, schema), grid[order[0]]
+    best, tails = _ranked([(s, _mean([v for own, v, _ in results if own == s]), _mean([t for own, _, t in results if own == s])) for s in grid])
+    data = [(s.max_depth, s.min_leaf, float(s.feature_fraction), *tail) for s, tail in zip(grid, tails, strict=True)]
+    scores = wh.spark.createDataFrame(data, f"max_depth int, min_leaf int, feature_fraction double, {SCORE_COLUMNS}")
+    return scores, trees.fit(grid[best], split_frame(wh).where(F.col("split") == "train"))
 
 
 def forest_grid_search_cv(spark: SparkSession, source_dir: str) -> DataFrame:
     """Expanding-window search over 24 random-forest settings; the winner is refitted on all training rows."""
-    return _tree_search(Warehouse.open(spark, source_dir), FOREST_GRID, "forest")
+    return _search(Warehouse.open(spark, source_dir), "forest", FOREST_GRID)
 
 
 def boosting_grid_search_cv(spark: SparkSession, source_dir: str) -> DataFrame:
     """Expanding-window search over 24 gradient-boosting settings; the winner is refitted on all training rows."""
-    return _tree_search(Warehouse.open(spark, source_dir), BOOSTING_GRID, "boosting")
+    return _search(Warehouse.open(spark, source_dir), "boosting", BOOSTING_GRID)
 
 
 # Comparisons -------------------------------------------------------------------
 def _tree_winner(wh: Warehouse, model_name: str) -> tuple:
     """Setting and refitted model that the search of ``model_name`` selected."""
     name, grid = SEARCHED_TREES[model_name]
-    _tree_search(wh, grid, name)
+    _search(wh, name, grid)
     return wh.extras[f"_{name}_winner"]
 
 
@@ -404,6 +401,53 @@ def forecast_leaderboard(spark: SparkSession, source_dir: str) -> DataFrame:
     return df.withColumn("rank", F.row_number().over(Window.orderBy(F.col("mae").asc_nulls_last(), "model")).cast("int"))
 
 
+def forecast_selection_run(spark: SparkSession, source_dir: str, expected_test_rows: int | None = None) -> DataFrame:
+    """Chooses a forecasting method on the validation months and scores it, and no other, once on the final test.
+
+    The searches' kept winners are loaded if the training rows are the same as before.
+    With ``expected_test_rows``, a final test of another size fails the job before
+    anything is scored.
+    """
+    wh = Warehouse.open(spark, source_dir)
+    test_rows = split_frame(wh).where(F.col("split") == "test").count()
+    if expected_test_rows is not None and test_rows != expected_test_rows:
+        raise ValueError(f"the final test has {test_rows} rows instead of {expected_test_rows}")
+    scores = sorted((mae is None, mae, method) for method, _, mae, *_ in _validation_scores(wh))
+    chosen = scores[0][2]
+    final = _final_rows(wh, chosen).agg(*score_columns()).first()
+    data = [
+        (method, mae, rank, method == chosen, *((final["rows"], final["mae"], final["rmse"], final["r_squared"]) if method == chosen else [None] * 4))
+        for rank, (_, mae, method) in enumerate(scores, 1)
+    ]
+    return spark.createDataFrame(data, "method string, validation_mae double, rank int, selected boolean, test_rows bigint, "
+                                       "test_mae double, test_rmse double, test_r_squared double")
+
+
+def forecast_interval_backtest(spark: SparkSession, source_dir: str, level: float = 0.9) -> DataFrame:
+    """Interval of each area's persistence forecast from its validation errors, and how many final-test months fall inside."""
+    return interval_backtest(Warehouse.open(spark, source_dir).stored_forecast(), level)
+
+
+def next_month_intensity_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each area's carbon intensity in its next, not yet reported month, by persistence and the searches' kept winners.
+
+    The forecasts are stored as a table of the source.
+    """
+    wh = Warehouse.open(spark, source_dir)
+    linear_grid_search(wh)
+    rows = ft.next_month_frame(wh.stored_fact()).withColumnsRenamed({"month": "target_month"})
+    width = interval_backtest(wh.stored_forecast()).select("country_code", "half_width")
+    rows, preds = linear.with_predictions(rows.join(width, "country_code", "left"), {"linear": wh.extras["_linear_winner"]})
+    rows = rows.withColumn("linear", preds["linear"])
+    for name in SEARCHED_TREES:
+        rows = trees.predict(_tree_winner(wh, name)[1], rows).withColumnRenamed("predicted", name)
+    last = F.col("carbon_intensity_lag_1")
+    return wh.store("next_month_intensity_forecast", rows.select(
+        "country_code", "target_month", last.alias("persistence"), (last - F.col("half_width")).alias("persistence_low"),
+        (last + F.col("half_width")).alias("persistence_high"), "linear", *SEARCHED_TREES,
+    ))
+
+
 def overfit_diagnostic(spark: SparkSession, source_dir: str) -> DataFrame:
     """Training against validation scores of persistence and the default ridge model."""
     wh = Warehouse.open(spark, source_dir)

@@ -32,9 +32,14 @@ def _state_dir(spark: SparkSession, source_dir: str, job: str) -> str:
     return f"{sinks.output_root(spark)}/gridpanel/streams/{source_id(source_dir)}/{job}"
 
 
+#: Files count as new whatever their modification time. By default, Spark ignores those
+#: that are a week older than the newest one seen.
+ANY_AGE = "36500d"
+
+
 def read_stream(spark: SparkSession, path: str, schema, files_per_trigger: int = 1) -> DataFrame:
     """Stream the Parquet files of a table: a folder of parts, or one file inside a folder."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).option("maxFileAge", ANY_AGE)
     if os.path.isfile(path):
         return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
     return reader.parquet(path)

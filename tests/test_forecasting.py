@@ -5,9 +5,11 @@ import uuid
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from gridpanel.config import DEFAULTS
-from gridpanel.operators import linear, trees
+from gridpanel.operators import boosting, linear, trees
+from gridpanel.operators.intervals import interval_backtest
 from gridpanel.operators.features import FEATURES, TARGET
 from gridpanel.plans import forecast_jobs as fj
 from gridpanel.plans.warehouse import Warehouse
@@ -167,41 +169,84 @@ def test_splits_and_folds(spark, sf001):
         folds.loc[folds["train_last_month"].notna(), "fold_year"].astype(str) + "-01-01").dt.date).all()
 
 
-def test_one_boosting_fit_scores_every_tree_count(spark, sf001):
-    from pyspark.sql import functions as F
-
+def _boosted(rows, taught, spec):
+    """Boosted trees by trying every split on every distinct value and area."""
+    x = np.column_stack([rows[list(FEATURES)].to_numpy(float), rows["country_code"].map(hash)])
+    y, predicted = rows[TARGET].to_numpy(float), np.full(len(rows), rows[TARGET].to_numpy(float)[taught].mean())
+
+    def grow(own, depth, residual):
+        use = own & taught
+        best = (1e-9, None)
+        for k in range(x.shape[1]) if depth else ():
+            for v in np.unique(x[use, k]):
+                right = x[:, k] == v if k == x.shape[1] - 1 else x[:, k] > v
+                a, b = residual[use & right], residual[use & ~right]
+                if min(len(a), len(b)) >= max(1, spec.min_leaf):
+                    gain = a.sum() ** 2 / len(a) + b.sum() ** 2 / len(b) - residual[use].sum() ** 2 / use.sum()
+                    best = max(best, (gain, (k, v)), key=lambda t: t[0])
+        if best[1] is None:
+            return np.where(own, residual[use].mean(), 0)
+        right = x[:, best[1][0]] == best[1][1] if best[1][0] == x.shape[1] - 1 else x[:, best[1][0]] > best[1][1]
+        return grow(own & right, depth - 1, residual) + grow(own & ~right, depth - 1, residual)
+
+    for _ in range(spec.trees):
+        predicted = predicted + spec.learning_rate * grow(np.ones(len(rows), bool), spec.max_depth, y - predicted)
+    return predicted
+
+
+def test_models_grown_together_equal_single_ones_by_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(boosting, "TASK_ROWS", 60)
+    monkeypatch.setattr(boosting, "KEPT_TREES", 2)
+    draw = np.random.default_rng(3)
+    rows = pd.DataFrame({f: draw.integers(0, 9, 240) / 2 for f in FEATURES}) 
+    rows["country_code"] = [f"A{i % 12}" for i in range(240)]
+    rows[TARGET] = draw.normal(size=240) + 3 * (rows["country_code"] == "A4") + rows[FEATURES[0]] * (rows[FEATURES[1]] > 2)
+    rows["part"] = draw.integers(0, 4, 240)
+    table = spark.createDataFrame(rows)
+    settings = [boosting.BoostingSpec(5, 0.3, 3, 5), boosting.BoostingSpec(3, 0.3, 3, 5), boosting.BoostingSpec(4, 0.5, 2, 1)]
+    taught = {"most": F.col("part") < 3, "all": F.lit(True), "none": F.lit(False)}
+    errors, models = boosting.grow_together(table, settings, taught, {"most": F.col("part") == 3})
+    assert len(models) == 6
+    for name, use in (("most", rows["part"] < 3), ("all", rows["part"] >= 0)):
+        for spec in settings:
+            want = _boosted(rows, use.to_numpy(), spec)
+            got = models[name, spec].predict(table).toPandas()
+            assert np.allclose(got["predicted"], want)
+            error = (rows[TARGET] - want).abs()
+            assert errors[name, spec][1] == pytest.approx(error[use].mean())
+            assert errors[name, spec][0] == (pytest.approx(error[~use].mean()) if name == "most" else None)
+
+
+@pytest.mark.parametrize("name, grid", [
+    ("forest", [trees.ForestSpec(3, 2, 5), trees.ForestSpec(2, 3, 5)]),
+    ("boosting", [boosting.BoostingSpec(3, 0.1, 2, 5), boosting.BoostingSpec(2, 0.1, 3, 5)]),
+    ("linear", [linear.LinearSpec("ridge", 3.0), linear.LinearSpec("elastic_net", 0.7, 0.5)]),
+])
+def test_winners_are_kept_until_training_rows_change(spark, sf001, monkeypatch, name, grid):
     rows = fj.forecast_model_frame(spark, sf001)
-    train, valid = rows.where("month < '2019-01-01'").cache(), rows.where("month >= '2022-01-01'").cache()
-    encoding = trees.encode(train)
-    errors, _ = trees.boosting_errors(trees.BoostingSpec(trees=6), encoding.transform(train), encoding.transform(valid))
-    for count in (3, 6):
-        model = trees.fit(trees.BoostingSpec(trees=count), train)
-        one = trees.predict(model, valid).agg(F.avg(F.abs(F.col(TARGET) - F.col("predicted")))).first()[0]
-        assert errors[count - 1] == pytest.approx(one)
-    mean = train.agg(F.avg(TARGET)).first()[0]
-    assert errors[-1] < valid.agg(F.avg(F.abs(F.col(TARGET) - mean))).first()[0]
-
-
-@pytest.mark.parametrize("name, spec", [("forest", trees.ForestSpec), ("boosting", trees.BoostingSpec)])
-def test_saved_search_is_read_by_another_application(spark, sf001, monkeypatch, name, spec):
-    grid = [spec(trees=3, max_depth=2, min_leaf=5), spec(trees=2, max_depth=3, min_leaf=5)]
-    fingerprint = uuid.uuid4().hex
-
-    def search():
-        wh = Warehouse(spark, sf001, DEFAULTS, fingerprint)
-        scores = fj._tree_search(wh, grid, name).toPandas().sort_values("rank")
-        best, model = wh.extras[f"_{name}_winner"]
-        rows = trees.predict(model, fj.frame(wh)).select("country_code", "month", "predicted").toPandas()
-        return scores, best, rows.sort_values(["country_code", "month"], ignore_index=True)
-
-    scores, best, rows = search()
+
+    def search(frame):
+        wh = Warehouse(spark, sf001, DEFAULTS, uuid.uuid4().hex)
+        wh._stored["forecast_model_frame"] = frame
+        scores = fj._search(wh, name, grid).toPandas().sort_values("rank")
+        winner = wh.extras[f"_{name}_winner"]
+        if name == "linear":
+            joined, preds = linear.with_predictions(rows, {"predicted": winner})
+            predicted = joined.withColumn("predicted", preds["predicted"])
+        else:
+            predicted = trees.predict(winner[1], rows)
+        return scores, predicted.select("country_code", "month", "predicted").toPandas().sort_values(["country_code", "month"], ignore_index=True)
+
+    scores, predicted = search(rows)
     assert scores["mean_cv_mae"].is_monotonic_increasing and list(scores["selected"]) == [True, False]
-    assert best.max_depth == scores["max_depth"].iloc[0]
-    monkeypatch.setattr(trees, "fit", None)
-    monkeypatch.setattr(trees, "boosting_errors", None)
-    again, same, predicted = search()
-    assert same == best and again.equals(scores)
-    pd.testing.assert_frame_equal(predicted, rows)
+    searched = []
+    monkeypatch.setattr(fj, f"_search_{name}", lambda *_: searched.append(name) or 1 / 0)
+    changed = F.when(F.col("month") >= "2025-01-01", F.col(TARGET) + 5).otherwise(F.col(TARGET))
+    again, same = search(rows.withColumn(TARGET, changed).repartition(5))
+    assert again.equals(scores) and not searched
+    pd.testing.assert_frame_equal(same, predicted)
+    with pytest.raises(ZeroDivisionError):
+        search(rows.withColumn(TARGET, F.col(TARGET) + 5))
 
 
 def _scores(rows):
@@ -253,7 +298,7 @@ def test_comparisons_score_the_searched_winners(spark, sf001, monkeypatch):
     monkeypatch.setattr(wh, "extras", {})
     monkeypatch.setattr(fj, "SEARCHED_TREES", {
         "random_forest": ("forest", [trees.ForestSpec(trees=3, max_depth=4)]),
-        "gradient_boosting": ("boosting", [trees.BoostingSpec(trees=4)]),
+        "gradient_boosting": ("boosting", [boosting.BoostingSpec(trees=4)]),
     })
     board = fj.forecast_leaderboard(spark, sf001).toPandas().sort_values("rank")
     chosen = fj.selected_model_validation(spark, sf001).toPandas().set_index("model")
@@ -271,3 +316,56 @@ def test_comparisons_score_the_searched_winners(spark, sf001, monkeypatch):
         assert found["rows"] == (rows["month"] >= "2025-01-01").sum() and found["mae"] > 0
     diagnostic = fj.overfit_diagnostic(spark, sf001).toPandas().set_index(["model", "split"])
     assert diagnostic.loc[("persistence", "validation"), "mae"] == pytest.approx(chosen.loc["persistence", "mae"])
+    # The whole choice: the same scores, and only the best method meets the final test.
+    size = int((rows["month"] >= "2025-01-01").sum())
+    run = fj.forecast_selection_run(spark, sf001, size).toPandas().set_index("method")
+    assert np.allclose(run["validation_mae"], board.set_index("model")["mae"].loc[run.index]) and list(run["rank"]) == list(range(1, 7))
+    best = run.index[0]
+    final = fj.final_test_evaluation(spark, sf001, best).first()
+    assert (run.loc[best, "test_rows"], run.loc[best, "test_mae"]) == (final["rows"], pytest.approx(final["mae"]))
+    assert list(run["selected"]) == [True] + [False] * 5 and run["test_mae"].notna().sum() == 1
+    monkeypatch.setattr(fj, "_validation_scores", None)
+    with pytest.raises(ValueError, match="final test"):
+        fj.forecast_selection_run(spark, sf001, size + 1)
+    _check_next_month(spark, sf001, wh)
+
+
+def _check_next_month(spark, source, wh):
+    """Forecasts for the coming month against features taken by hand from each area's last rows."""
+    got = fj.next_month_intensity_forecast(spark, source).toPandas().set_index("country_code")
+    fact = wh.stored_fact().toPandas().sort_values("month")
+    width = fj.forecast_interval_backtest(spark, source).toPandas().set_index("country_code")["half_width"]
+    model, seen = wh.extras["_linear_winner"], 0
+    for code, area in fact.groupby("country_code"):
+        if area["month"].duplicated().any():
+            continue
+        month, last = pd.Timestamp(area["month"].iloc[-1]) + pd.DateOffset(months=1), area.iloc[-1]
+        intensity = area[TARGET].astype(float)
+        values = [intensity.iloc[-1], intensity.iloc[-12] if len(area) >= 12 else np.nan, intensity.iloc[-3:].mean(skipna=False),
+                  last["renewable_share_pct"], last["nuclear_share_pct"], last["demand_twh"], last["net_import_dependence_pct"],
+                  np.sin(2 * np.pi * month.month / 12), np.cos(2 * np.pi * month.month / 12)]
+        if pd.isna(values).any() or len(area) < 12:
+            assert code not in got.index
+            continue
+        row, seen = got.loc[code], seen + 1
+        assert pd.Timestamp(row["target_month"]) == month and row["persistence"] == values[0]
+        assert row["linear"] == pytest.approx(model.intercept + model.weights @ values + model.area_effects.get(code, 0.0))
+        assert np.isfinite([row["random_forest"], row["gradient_boosting"]]).all()
+        if code in width.index:
+            assert (row["persistence_low"], row["persistence_high"]) == (values[0] - width[code], values[0] + width[code])
+    assert seen and seen <= len(got)
+
+
+@pytest.mark.parametrize("level", [0.1, 0.7, 0.9, 1.0])
+def test_intervals_equal_brute_force(spark, level):
+    draw = np.random.default_rng(7)
+    rows = [(f"A{i % 7}", float(draw.integers(0, 8)), ["Validation", "Final test", "Training history"][draw.integers(0, 3)]) for i in range(200)]
+    rows += [("none", 1.0, "Final test"), ("past", 2.0, "Validation"), ("past", 2.0, "Validation")]
+    got = {r.country_code: r for r in interval_backtest(spark.createDataFrame(rows, "country_code string, absolute_error_gco2_per_kwh double, evaluation_split string"), level).collect()}
+    assert set(got) == {f"A{i}" for i in range(7)} | {"past"}
+    for code, r in got.items():
+        past, final = (sorted(e for c, e, s in rows if (c, s) == (code, split)) for split in ("Validation", "Final test"))
+        width = next(e for e in past if sum(x <= e for x in past) / len(past) >= level)
+        covered = sum(e <= width for e in final)
+        assert (r.validation_rows, r.half_width, r.test_rows, r.covered_rows) == (len(past), width, len(final), covered)
+        assert r.coverage_pct == (100 * covered / len(final) if final else None)

@@ -1,5 +1,7 @@
 """Streams end in the batch results, whatever the arrival order of the extracts."""
 
+import glob
+import os
 import tempfile
 
 from pyspark.sql import functions as F
@@ -39,6 +41,18 @@ def test_generation_upsert_out_of_order(spark, sf001):
     assert _rows(jobs.upsert_stream(spark, stream2, state)) == _rows(got)
 
 
+def test_files_with_an_old_date_are_read(spark, sf001):
+    raw = read_raw(spark, sf001, "generation").limit(3000).cache()
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name, part in (("first", raw.limit(1500)), ("second", raw.exceptAll(raw.limit(1500)))):
+        part.coalesce(1).write.parquet(f"{work}/in", mode="append")
+        if name == "second":  # it arrives later but was written a month earlier
+            new = max(glob.glob(f"{work}/in/*.parquet"), key=os.path.getmtime)
+            os.utime(new, (os.path.getmtime(new) - 30 * 86400,) * 2)
+        got = jobs.upsert_stream(spark, jobs.read_stream(spark, f"{work}/in", RAW_SCHEMAS["generation"]), f"{work}/state")
+    assert _rows(got) == _rows(current_records(raw, "generation"))
+
+
 def test_payload_ingest_matches_batch(spark, sf001):
     docs = read_payloads(spark, sf001)
     stream = jobs.read_stream(spark, f"{sf001}/landed_payloads.parquet", LANDED_PAYLOADS_SCHEMA)
