@@ -38,6 +38,11 @@ CURRENT_KEYS = {
     "intensity": ("country_code", "month"),
 }
 
+MEASURES = {
+    "generation": "generation_twh", "demand": "demand_twh", "emissions": "emissions_mtco2",
+    "intensity": "carbon_intensity_gco2_per_kwh",
+}
+
 
 def clean_raw(raw: DataFrame, dataset: str) -> DataFrame:
     """Cleaned keys beside the delivered values, rows with a NULL key part removed.
@@ -94,6 +99,17 @@ def current_records(raw: DataFrame, dataset: str) -> DataFrame:
     return latest.select(*CURRENT_COLUMNS[dataset])
 
 
+def before_and_after(raw: DataFrame, arriving: DataFrame, dataset: str) -> DataFrame:
+    """Each key's current record from ``raw`` alone (``before``, null without one) and together with ``arriving`` (``after``).
+
+    One aggregate per key gives both, so no two merged tables need to be joined.
+    """
+    keys = CURRENT_KEYS[dataset]
+    rows = clean_raw(raw, dataset).withColumn("_arriving", F.lit(False)).unionByName(clean_raw(arriving, dataset).withColumn("_arriving", F.lit(True)))
+    record = F.struct("extracted_at", *[c for c in CURRENT_COLUMNS[dataset] if c not in keys and c != "extracted_at"])
+    return rows.groupBy(*keys).agg(F.max(F.when(~F.col("_arriving"), record)).alias("before"), F.max(record).alias("after"))
+
+
 def late_revisions(raw: DataFrame) -> DataFrame:
     """Generation keys delivered by two or more extracts and how their value moved.
 

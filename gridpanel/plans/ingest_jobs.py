@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from gridpanel.config import DATASETS
 from gridpanel.functions import area_code
+from gridpanel.operators.current import CURRENT_COLUMNS, CURRENT_KEYS, MEASURES, before_and_after
 from gridpanel.plans.warehouse import DATASET_ORDER, Warehouse
-from gridpanel.sources import payloads
+from gridpanel.sources import payloads, sinks
 
 log = logging.getLogger(__name__)
 
@@ -49,6 +50,27 @@ def payload_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     return wh.stored_once("payload_quarantine", lambda: payloads.quarantine(wh.payloads()))
 
 
+def apply_landed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merges the records of all usable landed documents into the current records, and lists what they add or revise.
+
+    The four updated record sets are written as tables ``updated_generation`` and so on;
+    the current records stay as they are.
+    """
+    wh, changes = Warehouse.open(spark, source_dir), []
+    for d in DATASET_ORDER:
+        merged = before_and_after(wh.raw(d), _parse_and_write(spark, source_dir, d), d)
+        merged, _ = sinks.write_and_reload(spark, merged, f"{sinks.run_folder(spark, 'landed-documents')}/{d}")
+        wh.store(f"updated_{d}", merged.select(*(c if c in CURRENT_KEYS[d] else F.col(f"after.{c}") for c in CURRENT_COLUMNS[d])))
+        old, new = F.col(f"before.{MEASURES[d]}"), F.col(f"after.{MEASURES[d]}")
+        source = F.col("energy_source") if "energy_source" in CURRENT_KEYS[d] else F.lit(None).cast("string")
+        changes.append(merged.where(F.col("before").isNull() | ~old.eqNullSafe(new)).select(
+            F.lit(d).alias("dataset"), "country_code", "month", source.alias("energy_source"),
+            F.when(F.col("before").isNull(), "added").otherwise("revised").alias("change"),
+            old.alias("old_value"), new.alias("new_value"), F.col("after.extracted_at").alias("extracted_at"),
+        ))
+    return reduce(DataFrame.unionByName, changes)
+
+
 def extraction_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Parsed records per dataset and expected area, with dataset totals; fails on an empty dataset."""
     wh = Warehouse.open(spark, source_dir)

@@ -30,6 +30,9 @@ DATASET_ORDER = ("generation", "demand", "emissions", "intensity")
 FACT = "fct_country_monthly_energy"
 FORECAST = "fct_carbon_intensity_forecast"
 
+#: The tables that are published, and that other applications read.
+MARTS = ("dim_country", "dim_month", FACT, FORECAST)
+
 _SHARED: dict[tuple, "Warehouse"] = {}
 _LOCK = threading.RLock()
 

@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from gridpanel.plans import ingest_jobs as ij
+from gridpanel.plans.warehouse import Warehouse, read_mart
 from gridpanel.sources import payloads
 from gridpanel.sources.schemas import RECORD_SCHEMAS
 
@@ -130,3 +131,36 @@ def test_only_one_complete_json_object_is_accepted(spark):
     got = {r.payload_id: r.reason for r in payloads.document_outcomes(docs).collect()}
     assert got == dict(enumerate(cases.values()))
     assert [r.entity for r in payloads.parse_records(docs, "demand").collect()] == ["B"]
+
+
+def _latest(rows, dataset):
+    """Newest record by key, read row by row in plain Python; later rows win."""
+    measure = {"generation": "generation_twh", "demand": "demand_twh", "emissions": "emissions_mtco2", "intensity": "emissions_intensity_gco2_per_kwh"}[dataset]
+    found = {}
+    for r in rows:
+        code, source = (r[c].strip(" \u00a0") if r.get(c) is not None else None for c in ("entity_code", "series"))
+        if code is None or r["date"] is None or (source is None and dataset in ("generation", "emissions")):
+            continue
+        key = (code.upper(), str(r["date"]), source)
+        found.setdefault(key, {}).setdefault(r["extracted_at"], set()).add(r[measure])
+    return {k: (max(v), v[max(v)]) for k, v in found.items()}
+
+
+def test_landed_documents_are_merged_into_the_current_records(spark, sf001):
+    changes = ij.apply_landed_documents(spark, sf001).toPandas()
+    wh = Warehouse.open(spark, sf001)
+    for dataset in DATASETS:
+        raw = [r.asDict() for r in wh.raw(dataset).collect()]
+        landed = [r.asDict() for r in wh.stored_once(f"parsed_{dataset}", None).collect()]
+        before, after = _latest(raw, dataset), _latest(raw + landed, dataset)
+        assert read_mart(spark, sf001, f"updated_{dataset}").count() == len(after)
+        rows = changes[changes["dataset"] == dataset]
+        got = {(r.country_code, str(r.month), r.energy_source if isinstance(r.energy_source, str) else None): r for r in rows.itertuples()}
+        assert len(got) == len(rows)
+        assert {k for k, r in got.items() if r.change == "added"} == set(after) - set(before)
+        # Keys whose newest extract holds two values are open.
+        sure = {k for k in before if len(before[k][1]) == len(after[k][1]) == 1}
+        assert {k for k, r in got.items() if r.change == "revised"} & sure == {k for k in sure if before[k][1] != after[k][1]}
+        for key in sure & set(got):
+            (old,), (new,) = before[key][1], after[key][1]
+            assert (got[key].old_value == old or old is None) and (got[key].new_value == new or new is None)
