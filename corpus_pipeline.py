@@ -18,7 +18,7 @@ from gridpanel.sources.sinks import run_folder, write_and_reload
 from gridpanel.sources.tables import table_path
 
 
-#: What tells rows apart within a stage: a hash of their content, as documents may share an id or have none.
+#: What tells rows apart within a stage, as documents may share an id or have none.
 ROW = "_row"
 
 
@@ -41,9 +41,13 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     only if none of its group has one. Null texts and those without words have no near
     copies; of those that share an id, too, one stays.
     """
-    rows = docs.withColumn(ROW, F.xxhash64("text", "doc_id"))
+    folder = run_folder(spark, "near-copies")
+    shared = docs.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id", F.lit(True).alias("_shared"))
+    shared, _ = write_and_reload(spark, shared, f"{folder}/shared-ids")
+    own = F.when(F.col("doc_id").isNotNull() & F.col("_shared").isNull(), F.col("doc_id")).otherwise(F.xxhash64("text", "doc_id"))
+    rows = docs.join(shared, "doc_id", "left").withColumn(ROW, own)
     groups = similar_documents(rows, key=ROW).select(ROW, "component_id").distinct().join(rows.select(ROW, "doc_id").distinct(), ROW)
-    groups, _ = write_and_reload(spark, groups, f"{run_folder(spark, 'near-copies')}/groups")
+    groups, _ = write_and_reload(spark, groups, f"{folder}/groups")
     chosen = groups.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW)).alias("first"))
     copies = groups.select(ROW).join(chosen.select(F.col(f"first.{ROW}").alias(ROW)), ROW, "left_anti")
     return rows.dropDuplicates([ROW]).join(copies, ROW, "left_anti").select(docs.columns)
