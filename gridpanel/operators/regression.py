@@ -154,14 +154,18 @@ def ols_table(rows: DataFrame, terms: list[str]) -> tuple[FixedEffectsFit, DataF
     return fit, resid, classical_table(rows.sparkSession, fit, sse_of(resid))
 
 
+def residual_shape(resid: DataFrame) -> tuple[float, float]:
+    """Skewness and kurtosis (normal: 3) of the residuals, from population moments."""
+    mean = resid.agg(F.avg("e")).first()[0]
+    d = F.col("e") - F.lit(mean)
+    m2, m3, m4 = resid.agg(*[F.avg(F.pow(d, power)) for power in (2, 3, 4)]).first()
+    return m3 / m2 ** 1.5, m4 / m2 ** 2
+
+
 def diagnostics(fit: FixedEffectsFit, resid: DataFrame) -> DataFrame:
     e = F.col("e")
-    m = resid.agg(
-        F.sum(e * e).alias("sse"), F.avg(e).alias("mean"), F.var_pop("y").alias("var_y"),
-    ).first()
-    centred = resid.select((e - F.lit(m["mean"])).alias("d"))
-    mom = centred.agg(F.avg(F.pow("d", 2)).alias("m2"), F.avg(F.pow("d", 3)).alias("m3"),
-                      F.avg(F.pow("d", 4)).alias("m4")).first()
+    m = resid.agg(F.sum(e * e).alias("sse"), F.var_pop("y").alias("var_y")).first()
+    skew, kurt = residual_shape(resid)
     # Durbin-Watson over residuals ordered by area then month, across area boundaries.
     w = Window.partitionBy("country_code").orderBy("month")
     within = resid.select(F.pow(e - F.lag(e).over(w), 2).alias("d2")).agg(F.sum("d2")).first()[0] or 0.0
@@ -175,8 +179,6 @@ def diagnostics(fit: FixedEffectsFit, resid: DataFrame) -> DataFrame:
     r2 = 1.0 - sse / sst if sst > 0 else None
     f_stat = ((sst - sse) / (k - 1)) / (sse / (n - k)) if sst > 0 and k > 1 else None
     ll = -n / 2.0 * (math.log(2 * math.pi) + math.log(sse / n) + 1.0)
-    skew = mom["m3"] / mom["m2"] ** 1.5
-    kurt = mom["m4"] / mom["m2"] ** 2
     jb = n / 6.0 * (skew ** 2 + (kurt - 3.0) ** 2 / 4.0)
     stats = [
         ("nobs", float(n)), ("r_squared", r2),

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from gridpanel.operators import features as ft
 from gridpanel.operators import boosting, linear, trees
+from gridpanel.operators.area_models import fit_areas, predict_areas
 from gridpanel.operators.intervals import interval_backtest
 from gridpanel.operators.metrics import regression_metrics, score_columns
 from gridpanel.operators.ranking import asc, global_rank
@@ -458,6 +459,26 @@ def overfit_diagnostic(spark: SparkSession, source_dir: str) -> DataFrame:
     return m.select("model", "split", "rows", "mae", "rmse", "r_squared")
 
 
+def area_specific_forecast_models(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A ridge model (alpha 1) of each area's own training rows against the pooled one and persistence, on validation.
+
+    Areas without training or validation rows are left out. ``best`` names the lowest error;
+    ties go to persistence, then to the pooled model.
+    """
+    wh = Warehouse.open(spark, source_dir)
+    rows = split_frame(wh)
+    pooled = linear.fit(_stats(wh), _train_years(wh), linear.LinearSpec("ridge", 1.0))
+    scored = predict_areas(fit_areas(rows.where(F.col("split") == "train")), rows.where(F.col("split") == "validation"))
+    scored, preds = linear.with_predictions(scored, {"pooled": pooled})
+    preds |= {"own": F.col("own"), "persistence": F.col("carbon_intensity_lag_1")}
+    errors = [F.avg(F.abs(F.col(ft.TARGET) - preds[m])).alias(f"{m}_mae") for m in ("own", "pooled", "persistence")]
+    areas = scored.groupBy("country_code").agg(
+        F.first("train_rows").alias("train_rows"), F.count(F.lit(1)).alias("validation_rows"), *errors)
+    lowest = F.least("own_mae", "pooled_mae", "persistence_mae")
+    best = F.when(F.col("persistence_mae") == lowest, "persistence").when(F.col("pooled_mae") == lowest, "pooled")
+    return areas.withColumn("best", best.otherwise("own"))
+
+
 def _final_rows(wh: Warehouse, method: str) -> DataFrame:
     """Test rows predicted by a baseline or by the refitted winner of a search."""
     rows = frame(wh).where(F.col("month") >= F.lit(wh.cfg.final_test_from))

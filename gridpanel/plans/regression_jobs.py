@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from gridpanel.operators import regression as rg
+from gridpanel.operators.conditioning import condition_number, omnibus
 from gridpanel.operators.metrics import regression_metrics
 from gridpanel.operators.ranking import asc, global_rank
 from gridpanel.plans.warehouse import Warehouse
@@ -52,14 +53,38 @@ def intensity_ols_driscoll_kraay(spark: SparkSession, source_dir: str) -> DataFr
     return rg.driscoll_kraay(fit, resid, wh.cfg.hac_lags)
 
 
+def _emissions(wh: Warehouse) -> tuple[rg.FixedEffectsFit, DataFrame]:
+    """Fit of the emissions regression and its rows with residuals."""
+    key = "_emissions_ols"
+    if key not in wh.extras:
+        rows, terms = rg.design(_sample(wh, EMISSIONS, EMISSIONS_REGRESSORS, wh.cfg.emissions_to), EMISSIONS,
+                                EMISSIONS_REGRESSORS, wh.cfg.trend_base_year)
+        rows = wh.stored_once("emissions_ols_design", lambda: rows)
+        fit = rg.fit_fixed_effects(rows, terms)
+        wh.extras[key] = fit, fit.with_residuals(rows)
+    return wh.extras[key]
+
+
 def emissions_drivers_ols(spark: SparkSession, source_dir: str) -> DataFrame:
     """Total emissions on shares, domestic generation, area and month effects and trend (Driscoll-Kraay)."""
     wh = Warehouse.open(spark, source_dir)
-    rows, terms = rg.design(_sample(wh, EMISSIONS, EMISSIONS_REGRESSORS, wh.cfg.emissions_to), EMISSIONS,
-                            EMISSIONS_REGRESSORS, wh.cfg.trend_base_year)
-    rows = wh.stored_once("emissions_ols_design", lambda: rows)
-    fit = rg.fit_fixed_effects(rows, terms)
-    return rg.driscoll_kraay(fit, fit.with_residuals(rows), wh.cfg.hac_lags)
+    return rg.driscoll_kraay(*_emissions(wh), wh.cfg.hac_lags)
+
+
+def regression_normality_and_conditioning(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Omnibus normality test of the residuals and condition number of the design, for both regressions.
+
+    With normal residuals, small p-values are rare. A large condition number warns that
+    coefficients depend on small changes of the data.
+    """
+    wh = Warehouse.open(spark, source_dir)
+    fits = {"carbon_intensity": _intensity(wh)[2:4], "total_emissions": _emissions(wh)}
+    data = [
+        (model, fit.n, fit.k, *omnibus(fit.n, *rg.residual_shape(resid)), condition_number(fit, resid))
+        for model, (fit, resid) in fits.items()
+    ]
+    return spark.createDataFrame(data, "model string, nobs bigint, terms int, omnibus double, omnibus_p_value double, "
+                                       "condition_number double")
 
 
 def holdout_predictions(wh: Warehouse) -> DataFrame:

@@ -7,6 +7,8 @@ import pandas as pd
 import pytest
 
 from gridpanel.functions.distributions import betainc, t_quantile, t_two_sided_p
+from gridpanel.operators.conditioning import condition_number, omnibus
+from gridpanel.operators.regression import FixedEffectsFit, design as design_rows
 from gridpanel.plans import regression_jobs as rj
 from gridpanel.plans.reference_sql import with_layers
 from tests.compare import duckdb_frame
@@ -108,3 +110,54 @@ def test_holdout(spark, sf001):
     assert list(by["mae"]) == sorted(by["mae"])
     series = rj.actual_vs_predicted_series(spark, sf001).toPandas()
     assert set(series["source"]) == {"ols_holdout", "persistence_final_test"}
+
+
+@pytest.mark.parametrize("folder", ["sf001", "sf01"])
+def test_normality_and_conditioning_match_numpy(spark, request, folder):
+    source = request.getfixturevalue(folder)
+    got = rj.regression_normality_and_conditioning(spark, source).toPandas().set_index("model")
+    samples = {
+        "carbon_intensity": (rj.INTENSITY, rj.INTENSITY_REGRESSORS, "2025-12-01"),
+        "total_emissions": (rj.EMISSIONS, rj.EMISSIONS_REGRESSORS, "2026-06-01"),
+    }
+    assert set(got.index) == set(samples)
+    for model, sample in samples.items():
+        _df, _terms, x, y = _dense(source, *sample)
+        assert (got.loc[model, "nobs"], got.loc[model, "terms"]) == x.shape
+        assert got.loc[model, "condition_number"] == pytest.approx(np.linalg.cond(x), rel=1e-8)
+        e = y - x @ np.linalg.lstsq(x, y, rcond=None)[0]
+        e = e - e.mean()
+        k2, p = omnibus(len(e), (e ** 3).mean() / (e ** 2).mean() ** 1.5, (e ** 4).mean() / (e ** 2).mean() ** 2)
+        assert got.loc[model, "omnibus"] == pytest.approx(k2, rel=1e-6)
+        assert got.loc[model, "omnibus_p_value"] == pytest.approx(p, rel=1e-4, abs=1e-12)
+
+
+def test_omnibus_is_chi_square_for_normal_samples():
+    """K² of normal samples exceeds the 5 % point of its distribution in about 5 % of them, at every size."""
+    rng = np.random.default_rng(5)
+    for n in (20, 100, 1000):
+        e = rng.standard_normal((20000, n))
+        e -= e.mean(axis=1, keepdims=True)
+        m2, m3, m4 = ((e ** k).mean(axis=1) for k in (2, 3, 4))
+        p = np.array([omnibus(n, s, k)[1] for s, k in zip(m3 / m2 ** 1.5, m4 / m2 ** 2)])
+        assert 0.04 < (p < 0.05).mean() < 0.07
+    assert omnibus(7, 0.1, 3.0) == (None, None)
+    assert omnibus(100, 0.5, 3.0)[0] == pytest.approx(omnibus(100, -0.5, 3.0)[0])
+
+
+def test_condition_number_keeps_its_digits(spark):
+    """A regressor that nearly repeats the trend: X'X would have a condition number of 1e17."""
+    rng = np.random.default_rng(1)
+    months = pd.date_range("2016-01-01", periods=60, freq="MS")
+    rows = [(area, m.date(), float(rng.normal()), i + 2e-6 * float(rng.normal()))
+            for area in ("AAA", "BBB", "CCC") for i, m in enumerate(months)]
+    table = spark.createDataFrame(rows, "country_code string, month date, y double, near double").repartition(5)
+    design, terms = design_rows(table, "y", ["near"], 2016)
+    local = design.toPandas()
+    x = np.column_stack([local[f"x{i}"] for i in range(len(terms))] + [local.country_code == a for a in ("BBB", "CCC")])
+    means = local.groupby("country_code")[[f"x{i}" for i in range(len(terms))]].mean().loc[["BBB", "CCC"]].to_numpy()
+    fit = FixedEffectsFit(terms, "AAA", ["BBB", "CCC"], np.zeros(len(terms)), np.zeros(2), None, means,
+                          np.array([60.0, 60.0]), 180, 0.0, 0.0)
+    want = np.linalg.cond(x.astype(float))
+    assert want > 1e7
+    assert condition_number(fit, fit.with_residuals(design)) == pytest.approx(want, rel=1e-6)
