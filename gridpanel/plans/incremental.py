@@ -1,16 +1,22 @@
 """Resumable incremental refresh of the current generation records.
 
-Only files that no earlier run has applied are read. They are applied in
-batches; after each batch the new current table is committed as a version (see
-``gridpanel.streaming.versioned``), and then its files are noted. Merging is
-idempotent and independent of order, so a run may stop anywhere: a restart
-applies at most one batch again and ends in exactly the table of one
-uninterrupted full merge. Late extracts and those of a month that was already
-seen count like any other. A run with no new files changes nothing.
+Only extracts that no earlier run has applied are read. They are applied in
+batches, one per quarter of ``extracted_at``, oldest first. After each batch
+the buckets of areas it touched are committed (see
+``gridpanel.streaming.buckets``), and then the progress of its files is noted.
+Merging is idempotent and independent of order, so a run may stop anywhere: a
+restart applies at most one batch again and ends in exactly the table of one
+uninterrupted full merge. Late extracts and those of a quarter that was
+already seen count like any other. A run with no new files changes nothing. If
+a file that was applied is gone or changed, everything is built anew, as its
+records can't be taken back.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -19,50 +25,54 @@ from gridpanel.plans.warehouse import source_id
 from gridpanel.sources import sinks
 from gridpanel.sources.schemas import RAW_SCHEMAS
 from gridpanel.sources.tables import table_path
-from gridpanel.streaming.upsert import merge_batch
-from gridpanel.streaming.versioned import VersionedTable
+from gridpanel.streaming.buckets import BucketedTable
+from gridpanel.streaming.upsert import upsert
 
-FILES_SCHEMA = "path string, size long, modified timestamp"
+FILE = ("path", "size", "modified")
+#: Extracts of a file before ``until`` are applied.
+PROGRESS_SCHEMA = "path string, size long, modified timestamp, until timestamp"
+COMPLETE = dt.datetime(9999, 1, 1)
 
 
-def _files(raw: DataFrame) -> DataFrame:
-    """Files of a table: path, size and modification time. No data column is read."""
+def _with_files(raw: DataFrame) -> DataFrame:
+    """Rows with path, size and modification time of their file."""
     meta = F.col("_metadata")
-    return raw.select(meta["file_path"].alias("path"), meta["file_size"].alias("size"), meta["file_modification_time"].alias("modified")).distinct()
+    return raw.select("*", meta["file_path"].alias("path"), meta["file_size"].alias("size"), meta["file_modification_time"].alias("modified"))
 
 
-def _applied(spark: SparkSession, folder: str) -> DataFrame:
+def _progress(spark: SparkSession, folder: str) -> DataFrame:
     try:
-        return spark.read.schema(FILES_SCHEMA).parquet(folder)
+        noted = spark.read.schema(PROGRESS_SCHEMA).parquet(folder)
     except AnalysisException:
-        return spark.createDataFrame([], FILES_SCHEMA)
+        noted = spark.createDataFrame([], PROGRESS_SCHEMA)
+    return noted.groupBy(*FILE).agg(F.max("until").alias("until"))
 
 
-def incremental_refresh(
-    spark: SparkSession, path: str, state_dir: str, dataset: str = "generation", files_per_batch: int = 1000, before_commit=None,
-) -> DataFrame:
-    """Apply every file of the table at ``path`` not yet applied; return the committed current table.
+def incremental_refresh(spark: SparkSession, path: str, state_dir: str, dataset: str = "generation", before_commit=None) -> DataFrame:
+    """Apply every extract of the table at ``path`` not yet applied; return the committed current table.
 
-    The table may only grow by whole files. If a file that was applied is gone or
-    changed, the refresh fails, as its records can't be taken back.
-    ``before_commit(batch)`` runs after a version is written and before it is
+    ``before_commit(batch)`` runs after a batch is written and before it is
     committed; a stop there is the worst case a restart must absorb.
     """
-    table, noted = VersionedTable(spark, state_dir), f"{state_dir}/applied"
-    found = _files(spark.read.schema(RAW_SCHEMAS[dataset]).parquet(path))
-    lost = _applied(spark, noted).join(found, ["path", "size", "modified"], "left_anti").first()
-    if lost is not None:
-        raise RuntimeError(f"{lost.path} was applied and has since been changed or removed")
-    current = table.latest()
-    while True:
-        batch = found.join(_applied(spark, noted), ["path"], "left_anti").orderBy("modified", "path").limit(files_per_batch).collect()
-        if not batch:
-            break
+    rows = _with_files(spark.read.schema(RAW_SCHEMAS[dataset]).parquet(path))
+    files = rows.select(*FILE).distinct()
+    build = sinks.announced(spark, f"{state_dir}/build")
+    if build is None or not _progress(spark, f"{build}/progress").join(files, list(FILE), "left_anti").isEmpty():
+        build = f"{state_dir}/{uuid.uuid4().hex}"
+        sinks.announce(spark, f"{state_dir}/build", build)
+    table, noted = BucketedTable(spark, f"{build}/current"), f"{build}/progress"
+    pending = files.join(_progress(spark, noted), list(FILE), "left").where(F.col("until").isNull() | (F.col("until") < F.lit(COMPLETE))).persist()
+    # Rows without a time of extraction count as older than all others.
+    taken = F.coalesce("extracted_at", F.lit(dt.datetime(1900, 1, 1)))
+    left = rows.join(pending.select("path", "until"), "path").where(F.col("until").isNull() | (taken >= F.col("until"))).drop(*FILE, "until")
+    quarters = sorted(r.start for r in left.select(F.date_trunc("quarter", taken).alias("start")).distinct().collect())
+    for start, end in zip(quarters, [*quarters[1:], COMPLETE]):
         last = table.last_commit()
-        number = 0 if last is None else last[0] + 1
-        rows = spark.read.schema(RAW_SCHEMAS[dataset]).parquet(*(f.path for f in batch))
-        current = table.commit(number, merge_batch(current, rows, dataset), before_commit)
-        spark.createDataFrame(batch, FILES_SCHEMA).coalesce(1).write.mode("append").parquet(noted)
+        batch = left.where((taken >= F.lit(start)) & (taken < F.lit(end)))
+        upsert(table, 0 if last is None else last.batch + 1, batch, dataset, before_commit)
+        pending.select(*FILE, F.lit(end).alias("until")).coalesce(1).write.mode("append").parquet(noted)
+    pending.unpersist()
+    current = table.read()
     if current is None:
         raise RuntimeError("no extracts to apply")
     return current

@@ -23,7 +23,8 @@ from gridpanel.plans.warehouse import DATASET_ORDER, source_id
 from gridpanel.sources import payloads, sinks
 from gridpanel.sources.schemas import LANDED_PAYLOADS_SCHEMA, RAW_SCHEMAS
 from gridpanel.sources.tables import table_path
-from gridpanel.streaming.upsert import merge_batch
+from gridpanel.streaming.buckets import BucketedTable
+from gridpanel.streaming.upsert import upsert
 from gridpanel.streaming.versioned import VersionedTable
 
 
@@ -53,17 +54,15 @@ def _run(stream: DataFrame, handler, checkpoint: str) -> None:
 
 # Current generation records ------------------------------------------------------
 def upsert_stream(spark: SparkSession, stream: DataFrame, state_dir: str, dataset: str = "generation") -> DataFrame:
-    """Upsert every micro-batch of raw rows into the versioned current table; return it."""
-    table = VersionedTable(spark, f"{state_dir}/current_{dataset}")
+    """Upsert every micro-batch of raw rows into the current table, whose buckets of areas it touches; return the table."""
+    table = BucketedTable(spark, f"{state_dir}/current_{dataset}")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        last = table.last_commit()
-        if last is not None and batch_id <= last[0]:
-            return  # already applied before a restart
-        table.commit(batch_id, merge_batch(table.latest(), batch, dataset))
+        if not table.holds(batch_id):  # else it was applied before a restart
+            upsert(table, batch_id, batch, dataset)
 
     _run(stream, handle, f"{state_dir}/checkpoint_{dataset}")
-    out = table.latest()
+    out = table.read()
     if out is None:
         raise RuntimeError("the stream delivered no rows")
     return out
@@ -125,38 +124,34 @@ _ENVELOPE = ("entity", "entity_code", "is_aggregate_entity", "date", "series", "
 def fact_stream(spark: SparkSession, streams: dict[str, DataFrame], state_dir: str) -> DataFrame:
     """Maintain the four current tables and the fact from one union of raw streams.
 
-    Each batch upserts every dataset's current table, then recomputes the
-    fact for the areas the batch touched only; the rest of the previous
-    fact version is kept.
+    All five tables keep an area in the same bucket. Each batch upserts every
+    dataset's current table, then recomputes the fact for the buckets with
+    areas of the batch; all others keep their files.
     """
     tagged = [s.withColumn("_dataset", F.lit(d)) for d, s in streams.items()]
     union = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tagged)
-    current = {d: VersionedTable(spark, f"{state_dir}/current_{d}") for d in DATASET_ORDER}
-    fact_table = VersionedTable(spark, f"{state_dir}/fact")
+    current = {d: BucketedTable(spark, f"{state_dir}/current_{d}") for d in DATASET_ORDER}
+    fact_table = BucketedTable(spark, f"{state_dir}/fact")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        last = fact_table.last_commit()
-        if last is not None and batch_id <= last[0]:
+        if fact_table.holds(batch_id):
             return
         batch = batch.persist()
         for d in DATASET_ORDER:
-            rows = batch.where(F.col("_dataset") == d).select(*[c.name for c in RAW_SCHEMAS[d].fields])
             # A replayed batch leaves the tables that it has already reached.
-            current[d].commit_once(batch_id, lambda before, rows=rows, d=d: merge_batch(before, rows, d))
-        touched = batch.select(area_code("entity_code").alias("country_code")).where(
-            F.col("country_code").isNotNull()).distinct()
-        cur = {d: current[d].latest().join(touched, "country_code", "left_semi") for d in DATASET_ORDER}
-        st = {d: staged(cur[d], d) for d in DATASET_ORDER}
-        fresh = marts.country_monthly_energy(
+            if not current[d].holds(batch_id):
+                rows = batch.where(F.col("_dataset") == d).select(*[c.name for c in RAW_SCHEMAS[d].fields])
+                upsert(current[d], batch_id, rows, d)
+        codes = batch.select(area_code("entity_code").alias("country_code")).where(F.col("country_code").isNotNull())
+        buckets = fact_table.buckets_of(codes)
+        st = {d: staged(current[d].read(buckets), d) for d in DATASET_ORDER}
+        fact_table.commit(batch_id, buckets, marts.country_monthly_energy(
             st["demand"], rollups.generation_monthly(st["generation"]), rollups.emissions_monthly(st["emissions"]),
-            st["intensity"])
-        previous = fact_table.latest()
-        new_fact = fresh if previous is None else previous.join(touched, "country_code", "left_anti").unionByName(fresh)
-        fact_table.commit(batch_id, new_fact)
+            st["intensity"]))
         batch.unpersist()
 
     _run(union, handle, f"{state_dir}/checkpoint")
-    out = fact_table.latest()
+    out = fact_table.read()
     if out is None:
         raise RuntimeError("the streams delivered no rows")
     return out

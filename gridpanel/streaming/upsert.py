@@ -12,10 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from gridpanel.operators.current import CURRENT_COLUMNS, CURRENT_KEYS, clean_raw, latest_per_key
+from gridpanel.streaming.buckets import BucketedTable
 
 
-def merge_batch(current: DataFrame | None, raw_batch: DataFrame, dataset: str) -> DataFrame:
-    """The current record set after applying one batch of raw rows."""
-    cleaned = clean_raw(raw_batch, dataset).select(*CURRENT_COLUMNS[dataset])
-    both = cleaned if current is None else current.select(*CURRENT_COLUMNS[dataset]).unionByName(cleaned)
-    return latest_per_key(both, CURRENT_KEYS[dataset]).select(*CURRENT_COLUMNS[dataset])
+def upsert(table: BucketedTable, batch: int, raw_batch: DataFrame, dataset: str, before_commit=None) -> None:
+    """Apply one batch of raw rows to a current table. Only buckets of areas in the batch are read and rewritten."""
+    arriving = clean_raw(raw_batch, dataset).select(*CURRENT_COLUMNS[dataset])
+    buckets = table.buckets_of(arriving)
+    before = table.read(buckets)
+    rows = arriving if before is None else before.unionByName(arriving)
+    latest = latest_per_key(rows, CURRENT_KEYS[dataset]).select(*CURRENT_COLUMNS[dataset])
+    table.commit(batch, buckets, latest, before_commit)

@@ -9,8 +9,6 @@ gives the same version.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -37,22 +35,8 @@ class VersionedTable:
             return None
         return None if row is None else (int(row.batch), row.path)
 
-    def latest(self) -> DataFrame | None:
-        last = self.last_commit()
-        return None if last is None else self.spark.read.parquet(last[1])
-
-    def commit_once(self, batch: int, build: Callable[[DataFrame | None], DataFrame]) -> DataFrame:
-        """The version of ``batch``, built from the one before; a version that is committed stays as it is."""
-        last = self.last_commit()
-        if last is not None and batch <= last[0]:
-            return self.spark.read.parquet(last[1])
-        return self.commit(batch, build(self.latest()))
-
-    def commit(self, batch: int, df: DataFrame, before_commit=None) -> DataFrame:
-        """Write ``df`` as the version of ``batch`` and record it; returns the stored version."""
+    def commit(self, batch: int, df: DataFrame) -> None:
+        """Write ``df`` as the version of ``batch`` and record it."""
         path = self.version_path(batch)
         df.write.mode("overwrite").parquet(path)
-        if before_commit is not None:
-            before_commit(batch)
         self.spark.createDataFrame([(batch, path)], LOG_SCHEMA).coalesce(1).write.mode("append").json(self.log_path)
-        return self.spark.read.parquet(path)
