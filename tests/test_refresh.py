@@ -82,3 +82,47 @@ def test_published_exports_keep_quotes_commas_and_white_space(spark):
     for folder in ("runs/r", "latest"):
         header, rows = _read_csv_folder(f"{target}/energy-analytics/{folder}/names")
         assert (header, rows) == (["country_code", "country_name"], [[str(i), n] for i, n in enumerate(names)])
+
+
+def _clean_source(spark, folder):
+    """Raw tables of two made-up areas over four months that keep every rule of the test suite."""
+    area = "stack(2, 'Alpha', 'AAAAA', 'Beta', 'BBBBB') AS (entity, entity_code)"
+    months = spark.range(1, 5).selectExpr("id AS m", area).selectExpr(
+        "m", "entity", "entity_code", "false AS is_aggregate_entity", "format_string('2024-%02d-01', m) AS date",
+        "TIMESTAMP '2025-01-05 00:00:00' AS extracted_at")
+    key = ["entity", "entity_code", "is_aggregate_entity", "date"]
+    series = "stack(4, 'Wind', 6D, 60D, 'Gas', 3D, 30D, 'Nuclear', 1D, 10D, 'Net imports', -2D, -20D)"
+    tables = {
+        "raw_electricity_generation": months.selectExpr(
+            *key, f"{series} AS (series, generation_twh, share_of_generation_pct)", "extracted_at").selectExpr(
+            *key, "series", "false AS is_aggregate_series", "generation_twh", "share_of_generation_pct", "extracted_at"),
+        "raw_electricity_demand": months.selectExpr(*key, "7D + m AS demand_twh", "extracted_at"),
+        "raw_power_sector_emissions": months.selectExpr(
+            *key, "'Gas' AS series", "false AS is_aggregate_series", "1.2D AS emissions_mtco2",
+            "100D AS share_of_emissions_pct", "extracted_at"),
+        "raw_carbon_intensity": months.selectExpr(*key, "120D + m AS emissions_intensity_gco2_per_kwh", "extracted_at"),
+        "area_registry": months.selectExpr(
+            "entity_code AS area_code", "entity AS area_name", "'country' AS area_type", "true AS active").distinct(),
+    }
+    for name, rows in tables.items():
+        rows.coalesce(1).write.parquet(f"{folder}/{name}.parquet")
+
+
+def test_clean_panel_is_published(spark):
+    scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    source, target = f"{scratch}/source", f"{scratch}/published"
+    _clean_source(spark, source)
+    report = refresh.run_monthly_refresh(spark, source, target).orderBy("stage_order").collect()
+    assert [(r.stage, r.status) for r in report] == [(stage, "succeeded") for stage in refresh.STAGES]
+    assert {r.stage: r.rows for r in report}["test"] == 0
+    (run,) = glob.glob(f"{target}/energy-analytics/runs/*")
+    for folder in (run, f"{target}/energy-analytics/latest"):
+        fact = spark.read.parquet(f"{folder}/fct_country_monthly_energy")
+        assert sorted((r.country_code, r.month.month, r.demand_twh) for r in fact.collect()) == [
+            (code, m, 7.0 + m) for code in ("AAAAA", "BBBBB") for m in range(1, 5)]
+        header, rows = _read_csv_folder(f"{folder}/export_fct_country_monthly_energy")
+        assert header == fact.columns and len(rows) == 8
+        assert spark.read.parquet(f"{folder}/raw_electricity_generation").count() == 32
+    # Without a place to publish to, the run ends after the export.
+    last = refresh.monthly_refresh_run(spark, source).where("stage_order >= 5").orderBy("stage_order").collect()
+    assert [(r.stage, r.status) for r in last] == [("export", "succeeded"), ("publish", "skipped")]
