@@ -35,12 +35,14 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 #: Marks that delimit the article on labelled pages.
 LABELS = ("article", "main")
 
-_ITEM = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>"
-    r"|<(?P<raw>" + "|".join(RAW) + r")\b[^>]*>.*?</(?P=raw)\s*>"
-    r"|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attributes>(?>[^>\"']+|\"[^\"]*\"|'[^']*')*)/?>"
+_RAW_START = re.compile(r"<(" + "|".join(RAW) + r")\b[^>]*>", re.IGNORECASE)
+_RAW_END = {name: re.compile(rf"</{name}\s*>", re.IGNORECASE) for name in RAW}
+#: A declaration, a tag, or a tag with a quote that is never closed.
+_TAG = re.compile(
+    r"<[!?][^>]*>"
+    r"|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attributes>(?:[^<>\"']++|\"[^\"]*\"|'[^']*')*+)>"
     r"|<(?P<end2>/?)(?P<tag2>[a-z][a-z0-9:-]*)[^>]*>",
-    re.IGNORECASE | re.DOTALL,
+    re.IGNORECASE,
 )
 _SIDE_ATTRIBUTE = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -67,15 +69,48 @@ def _closings(found: list[tuple[str, str, str]]) -> dict[int, int]:
     return ends
 
 
+def _markup(page: str) -> Iterator[tuple[int, int, tuple[str, str, str] | None]]:
+    """Start and end of each piece of markup, with name, '' or '/', and attributes if it is a tag.
+
+    A search that found nothing is not repeated further on, so the time grows with the page's
+    length even if nothing is closed.
+    """
+    last, unclosed, at = page.rfind(">"), set(), 0
+    while (start := page.find("<", at)) >= 0:
+        if page.startswith("<!--", start):
+            end = page.find("-->", start + 4)
+            at = end + 3 if end >= 0 else len(page)
+            yield start, at, None
+            continue
+        if start > last:  # no tag ends any more, but a comment may still hide the rest
+            at = page.find("<!--", start)
+            if at < 0:
+                return
+            continue
+        raw = _RAW_START.match(page, start)
+        if raw and (name := raw[1].lower()) not in unclosed:
+            if closing := _RAW_END[name].search(page, raw.end()):
+                at = closing.end()
+                yield start, at, None
+                continue
+            unclosed.add(name)
+        if m := _TAG.match(page, start):
+            at = m.end()
+            tag = m["tag"] or m["tag2"]
+            yield start, at, (tag.lower(), m["end"] or m["end2"] or "", m["attributes"] or "") if tag else None
+        else:
+            at = start + 1
+
+
 def page_items(page: str) -> list[tuple[str, str, bool]]:
     """Texts ('' and the text) and tags (name, '' or '/') in page order, each with whether it lies in a dropped element."""
     found, at = [], 0
-    for m in _ITEM.finditer(page):
-        if m.start() > at:
-            found.append(("", page[at : m.start()], ""))
-        at = m.end()
-        if tag := m["tag"] or m["tag2"]:
-            found.append((tag.lower(), m["end"] or m["end2"] or "", m["attributes"] or ""))
+    for start, end, tag in _markup(page):
+        if start > at:
+            found.append(("", page[at:start], ""))
+        at = end
+        if tag:
+            found.append(tag)
     if at < len(page):
         found.append(("", page[at:], ""))
     # An element that is never closed would hide the rest of the page.
