@@ -36,11 +36,14 @@ def _state_dir(spark: SparkSession, source_dir: str, job: str) -> str:
 #: Files count as new whatever their modification time. By default, Spark ignores those
 #: that are a week older than the newest one seen.
 ANY_AGE = "36500d"
+#: Files of a micro-batch together. Each batch rewrites the buckets it touches, so a backlog of
+#: many files must not become as many batches.
+BATCH_BYTES = 4 << 30
 
 
-def read_stream(spark: SparkSession, path: str, schema, files_per_trigger: int = 1) -> DataFrame:
+def read_stream(spark: SparkSession, path: str, schema, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Stream the Parquet files of a table: a folder of parts, or one file inside a folder."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).option("maxFileAge", ANY_AGE)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).option("maxFileAge", ANY_AGE)
     if os.path.isfile(path):
         return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
     return reader.parquet(path)

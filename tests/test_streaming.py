@@ -12,6 +12,7 @@ from gridpanel.sources import payloads
 from gridpanel.sources.schemas import LANDED_PAYLOADS_SCHEMA, RAW_SCHEMAS
 from gridpanel.sources.tables import read_payloads, read_raw
 from gridpanel.streaming import jobs
+from gridpanel.streaming.buckets import BucketedTable
 
 
 def _rows(df, cols=None):
@@ -53,6 +54,16 @@ def test_files_with_an_old_date_are_read(spark, sf001):
     assert _rows(got) == _rows(current_records(raw, "generation"))
 
 
+def test_a_backlog_of_small_files_is_one_batch(spark, sf001):
+    raw = read_raw(spark, sf001, "generation").limit(600).cache()
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    raw.repartition(6).write.parquet(f"{work}/in")
+    assert len(glob.glob(f"{work}/in/*.parquet")) == 6
+    got = jobs.upsert_stream(spark, jobs.read_stream(spark, f"{work}/in", RAW_SCHEMAS["generation"]), f"{work}/state")
+    assert _rows(got) == _rows(current_records(raw, "generation"))
+    assert BucketedTable(spark, f"{work}/state/current_generation").last_commit().batch == 0
+
+
 def test_payload_ingest_matches_batch(spark, sf001):
     docs = read_payloads(spark, sf001)
     stream = jobs.read_stream(spark, f"{sf001}/landed_payloads.parquet", LANDED_PAYLOADS_SCHEMA)
