@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridpanel.config import DEFAULTS
-from gridpanel.operators import boosting, linear, trees
+from gridpanel.operators import boosting, forest, linear, trees
 from gridpanel.operators.intervals import interval_backtest
 from gridpanel.operators.features import FEATURES, TARGET
 from gridpanel.plans import forecast_jobs as fj
@@ -217,6 +217,41 @@ def test_models_grown_together_equal_single_ones_by_brute_force(spark, monkeypat
             assert errors[name, spec][0] == (pytest.approx(error[~use].mean()) if name == "most" else None)
 
 
+@pytest.fixture(scope="module")
+def forest_rows(spark):
+    draw = np.random.default_rng(5)
+    rows = pd.DataFrame(draw.normal(size=(1200, len(FEATURES))), columns=FEATURES)
+    rows["country_code"] = [f"A{i % 15}" for i in range(1200)]
+    rows[TARGET] = 3 * rows[FEATURES[0]] + 5 * (rows["country_code"] == "A4") + 0.1 * draw.normal(size=1200)
+    rows["taught"] = np.arange(1200) % 3 > 0
+    return spark.createDataFrame(rows).cache()
+
+
+@pytest.mark.parametrize("node_rows", [200_000, 300])
+def test_forests_learn_areas_and_numbers_whatever_a_task_holds(forest_rows, monkeypatch, node_rows):
+    monkeypatch.setattr(forest, "NODE_ROWS", node_rows)
+    train = forest_rows.where("taught")
+    model = forest.fit_forest(forest.ForestSpec(12), train)
+    assert (model.trees.count() > 12) == (node_rows == 300)
+    got = model.predict(forest_rows).toPandas()
+    error = (got["predicted"] - got[TARGET]).abs()
+    assert len(got) == 1200 and error[got["taught"]].mean() < 0.15 and error[~got["taught"]].mean() < 0.4
+    seen = got.loc[got["taught"], TARGET]
+    assert got["predicted"].between(seen.min(), seen.max()).all()
+    again = forest.fit_forest(forest.ForestSpec(12), train.repartition(5)).predict(forest_rows).toPandas()
+    assert np.allclose(again.sort_values(list(FEATURES))["predicted"], got.sort_values(list(FEATURES))["predicted"])
+
+
+def test_shared_trees_score_like_forests_of_their_own(forest_rows):
+    settings = [forest.ForestSpec(5, d, leaf, 0.7) for d in (2, None) for leaf in (2, 9)]
+    found = forest.search_errors(forest_rows, settings, {"a": F.col("taught"), "none": F.lit(False)}, {"a": ~F.col("taught")})
+    assert set(found) == {("a", s) for s in settings}
+    for s in settings:
+        own = forest.fit_forest(s, forest_rows.where("taught")).predict(forest_rows).toPandas()
+        error = (own["predicted"] - own[TARGET]).abs().groupby(own["taught"]).mean()
+        assert found["a", s] == (pytest.approx(error[False]), pytest.approx(error[True]))
+
+
 @pytest.mark.parametrize("name, grid", [
     ("forest", [trees.ForestSpec(3, 2, 5), trees.ForestSpec(2, 3, 5)]),
     ("boosting", [boosting.BoostingSpec(3, 0.1, 2, 5), boosting.BoostingSpec(2, 0.1, 3, 5)]),
