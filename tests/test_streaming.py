@@ -75,3 +75,14 @@ def test_stream_fact_matches_batch(spark, sf001):
     got = jobs.stream_monthly_energy_fact(spark, sf001)
     want = Warehouse.open(spark, sf001).stored_fact()
     assert _rows(got) == _rows(want, got.columns)
+
+
+def test_a_backlog_of_all_datasets_is_one_batch_of_the_fact(spark, sf001):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    streams = {}
+    for d, schema in RAW_SCHEMAS.items():
+        read_raw(spark, sf001, d).repartition(3).write.parquet(f"{work}/{d}")
+        streams[d] = jobs.read_stream(spark, f"{work}/{d}", schema)
+    got = jobs.fact_stream(spark, streams, f"{work}/state")
+    assert _rows(got) == _rows(Warehouse.open(spark, sf001).stored_fact(), got.columns)
+    assert BucketedTable(spark, f"{work}/state/fact").last_commit().batch == 0
