@@ -194,7 +194,9 @@ def _boosted(rows, taught, spec):
     return predicted
 
 
-def test_models_grown_together_equal_single_ones_by_brute_force(spark, monkeypatch):
+@pytest.mark.parametrize("set_rows", [200_000, 200, 0])
+def test_models_grown_together_equal_single_ones_by_brute_force(spark, monkeypatch, set_rows):
+    monkeypatch.setattr(boosting, "SET_ROWS", set_rows)
     monkeypatch.setattr(boosting, "TASK_ROWS", 60)
     monkeypatch.setattr(boosting, "KEPT_TREES", 2)
     draw = np.random.default_rng(3)
@@ -217,6 +219,16 @@ def test_models_grown_together_equal_single_ones_by_brute_force(spark, monkeypat
             assert errors[name, spec][0] == (pytest.approx(error[~use].mean()) if name == "most" else None)
 
 
+def test_models_of_small_training_sets_take_few_jobs(spark, forest_rows):
+    spark.sparkContext.setJobGroup("boosting", "models of a search")
+    try:
+        _, models = boosting.grow_together(forest_rows, [boosting.BoostingSpec(40)], {"all": F.col("taught")})
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(models["all", boosting.BoostingSpec(40)].value) == 40
+    assert 0 < len(spark.sparkContext.statusTracker().getJobIdsForGroup("boosting")) < 20
+
+
 @pytest.fixture(scope="module")
 def forest_rows(spark):
     draw = np.random.default_rng(5)
