@@ -128,6 +128,17 @@ def test_text_scores_without_training_texts(spark, texts):
     assert score_texts(docs.limit(0), F.lit(True)).count() == 0
 
 
+def test_text_scores_learn_from_every_training_text(spark):
+    draw = random.Random(6)
+    rows = [(i, chained(draw, 300, 12) if i % 2 else " ".join(f"w{draw.randrange(300)}" for _ in range(12))) for i in range(6000)]
+    # Other orders and partitions of the same texts teach the same model.
+    scores = [
+        {r.doc_id: r.score for r in score_texts(spark.createDataFrame(own, "doc_id long, text string").repartition(parts), F.col("doc_id") % 5 != 1).collect()}
+        for own, parts in ((rows, 2), (rows[::-1], 5))
+    ]
+    assert len(scores[0]) == len(rows) and all(abs(scores[1][i] - score) < 1e-7 for i, score in scores[0].items())
+
+
 def test_filter_never_understates_counts(spark):
     draw = random.Random(8)
     words = [[f"w{int(draw.paretovariate(0.7))}" for _ in range(40)] for _ in range(500)]
