@@ -219,6 +219,16 @@ def test_models_grown_together_equal_single_ones_by_brute_force(spark, monkeypat
             assert errors[name, spec][0] == (pytest.approx(error[~use].mean()) if name == "most" else None)
 
 
+def test_errors_of_many_linear_models_come_from_one_pass(forest_rows):
+    models = {n: [linear.LinearModel(linear.LinearSpec("ridge", a), a, np.full(len(FEATURES), a), np.zeros(0), np.ones(0), {"A1": 5.0 * a, "A3": -a})
+                  for a in own] for n, own in (("a", (0.5, 1.0)), ("b", (2.0,)), ("none", (3.0,)))}
+    got = linear.mean_errors(forest_rows, models, {"a": F.col("taught"), "b": ~F.col("taught"), "none": F.lit(None).cast("boolean")})
+    for name, here in (("a", F.col("taught")), ("b", ~F.col("taught"))):
+        rows, predicted = linear.with_predictions(forest_rows.where(here), {str(i): m for i, m in enumerate(models[name])})
+        assert got[name] == pytest.approx(list(rows.agg(*[F.avg(F.abs(F.col(TARGET) - p)) for p in predicted.values()]).first()))
+    assert got["none"] == [None]
+
+
 def test_models_of_small_training_sets_take_few_jobs(spark, forest_rows):
     spark.sparkContext.setJobGroup("boosting", "models of a search")
     try:
