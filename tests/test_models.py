@@ -1,8 +1,10 @@
 """Current records, rollups and marts against their DuckDB reference queries."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from gridpanel.config import DEFAULTS
+from gridpanel.operators.current import late_revisions
 from gridpanel.plans import model_jobs as mj
 from gridpanel.plans.warehouse import Warehouse, read_mart
 from tests.compare import assert_same
@@ -53,3 +55,14 @@ def test_stored_table_has_a_fixed_place(spark, tmp_path):
     for rows in (3, 2):
         Warehouse(spark, source, DEFAULTS, "").store("dim_month", spark.range(rows))
         assert read_mart(spark, source, "dim_month").count() == rows
+
+
+def test_late_revisions_move_each_row_once(spark, capsys):
+    rows = [(" Spain", "esp", "2024-01", "Wind", v, t) for v, t in ((0.0, 1), (-0.0, 2), (None, 3), (4.0, 3))] + [("Spain", "ESP", "2024-02", "Wind", 1.0, 1)]
+    raw = spark.createDataFrame(rows, "entity string, entity_code string, date string, series string, generation_twh double, at long").selectExpr(
+        "*", "timestamp_seconds(at) AS extracted_at", "false AS is_aggregate_entity", "false AS is_aggregate_series", "1D AS share_of_generation_pct")
+    found = late_revisions(raw.withColumn("date", F.concat("date", F.lit("-01"))))
+    found.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange hashpartitioning") == 1 and "Expand" not in plan
+    assert [(r.extracts, r.distinct_values, r.first_value, r.latest_value, r.revised) for r in found.collect()] == [(3, 2, 0.0, 4.0, True)]
