@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridpanel.config import DEFAULTS
-from gridpanel.operators.current import late_revisions
+from gridpanel.operators.current import current_records, late_revisions
 from gridpanel.plans import model_jobs as mj
 from gridpanel.plans.warehouse import Warehouse, read_mart
 from tests.compare import assert_same
@@ -66,3 +66,10 @@ def test_late_revisions_move_each_row_once(spark, capsys):
     plan = capsys.readouterr().out
     assert plan.count("Exchange hashpartitioning") == 1 and "Expand" not in plan
     assert [(r.extracts, r.distinct_values, r.first_value, r.latest_value, r.revised) for r in found.collect()] == [(3, 2, 0.0, 4.0, True)]
+
+
+def test_merge_sorts_records_only_after_their_shuffle(spark, sf001, capsys):
+    for dataset in ("generation", "demand"):
+        current_records(Warehouse.open(spark, sf001).raw(dataset), dataset).explain()
+        plan = capsys.readouterr().out
+        assert plan.count("Exchange") == 1 and max(plan.rindex("Sort ["), plan.rindex("Aggregate(")) < plan.index("Exchange")
