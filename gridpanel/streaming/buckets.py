@@ -43,11 +43,12 @@ class BucketedTable:
         last = self.last_commit()
         return last is not None and batch <= last.batch
 
-    def _bucket(self) -> F.Column:
+    def bucket(self) -> F.Column:
+        """Bucket of a row that has the key."""
         return F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int")
 
     def buckets_of(self, rows: DataFrame) -> set[int]:
-        return {r.bucket for r in rows.select(self._bucket().alias("bucket")).distinct().collect()}
+        return {r.bucket for r in rows.select(self.bucket().alias("bucket")).distinct().collect()}
 
     def read(self, buckets: Collection[int] | None = None) -> DataFrame | None:
         """The committed table, or only some of its buckets; None before the first commit."""
@@ -65,7 +66,7 @@ class BucketedTable:
         if buckets:
             folder = f"{self.root}/versions/batch={batch:012d}"
             # Adaptive execution splits large buckets and puts small ones together.
-            spread = rows.withColumn("bucket", self._bucket()).hint("rebalance", F.col("bucket"))
+            spread = rows.withColumn("bucket", self.bucket()).hint("rebalance", F.col("bucket"))
             spread.write.mode("overwrite").partitionBy("bucket").parquet(folder)
             written = {r.bucket for r in self.spark.read.schema("bucket int").parquet(folder).distinct().collect()}
             if not written <= set(buckets):

@@ -140,13 +140,14 @@ def fact_stream(spark: SparkSession, streams: dict[str, DataFrame], state_dir: s
         if fact_table.holds(batch_id):
             return
         batch = batch.persist()
+        codes = batch.select("_dataset", area_code("entity_code").alias("country_code")).where(F.col("country_code").isNotNull())
+        touched = codes.select("_dataset", fact_table.bucket().alias("bucket")).distinct().collect()
         for d in DATASET_ORDER:
             # A replayed batch leaves the tables that it has already reached.
             if not current[d].holds(batch_id):
                 rows = batch.where(F.col("_dataset") == d).select(*[c.name for c in RAW_SCHEMAS[d].fields])
-                upsert(current[d], batch_id, rows, d)
-        codes = batch.select(area_code("entity_code").alias("country_code")).where(F.col("country_code").isNotNull())
-        buckets = fact_table.buckets_of(codes)
+                upsert(current[d], batch_id, rows, d, buckets={r.bucket for r in touched if r["_dataset"] == d})
+        buckets = {r.bucket for r in touched}
         st = {d: staged(current[d].read(buckets), d) for d in DATASET_ORDER}
         fact_table.commit(batch_id, buckets, marts.country_monthly_energy(
             st["demand"], rollups.generation_monthly(st["generation"]), rollups.emissions_monthly(st["emissions"]),

@@ -9,16 +9,22 @@ as one full merge. A late row never replaces a stored row with a greater
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 
 from gridpanel.operators.current import CURRENT_COLUMNS, CURRENT_KEYS, clean_raw, latest_per_key
 from gridpanel.streaming.buckets import BucketedTable
 
 
-def upsert(table: BucketedTable, batch: int, raw_batch: DataFrame, dataset: str, before_commit=None) -> None:
-    """Apply one batch of raw rows to a current table. Only buckets of areas in the batch are read and rewritten."""
+def upsert(table: BucketedTable, batch: int, raw_batch: DataFrame, dataset: str, before_commit=None, buckets: Collection[int] | None = None) -> None:
+    """Apply one batch of raw rows to a current table. Only buckets of areas in the batch are read and rewritten.
+
+    ``buckets`` names them if they are known already, which saves a pass over the batch.
+    """
     arriving = clean_raw(raw_batch, dataset).select(*CURRENT_COLUMNS[dataset])
-    buckets = table.buckets_of(arriving)
+    if buckets is None:
+        buckets = table.buckets_of(arriving)
     before = table.read(buckets)
     rows = arriving if before is None else before.unionByName(arriving)
     latest = latest_per_key(rows, CURRENT_KEYS[dataset]).select(*CURRENT_COLUMNS[dataset])

@@ -6,6 +6,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from gridpanel.functions import area_code
 from gridpanel.operators.current import current_records
 from gridpanel.plans.warehouse import Warehouse
 from gridpanel.sources import payloads
@@ -86,3 +87,14 @@ def test_a_backlog_of_all_datasets_is_one_batch_of_the_fact(spark, sf001):
     got = jobs.fact_stream(spark, streams, f"{work}/state")
     assert _rows(got) == _rows(Warehouse.open(spark, sf001).stored_fact(), got.columns)
     assert BucketedTable(spark, f"{work}/state/fact").last_commit().batch == 0
+
+
+def test_a_batch_of_the_fact_is_searched_for_its_buckets_once(spark, sf001, monkeypatch):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    streams = {}
+    for d, schema in RAW_SCHEMAS.items():
+        read_raw(spark, sf001, d).where(area_code("entity_code") == "VLD").coalesce(1).write.parquet(f"{work}/{d}")
+        streams[d] = jobs.read_stream(spark, f"{work}/{d}", schema)
+    monkeypatch.delattr(BucketedTable, "buckets_of")  # the search of each table's own
+    got = jobs.fact_stream(spark, streams, f"{work}/state")
+    assert _rows(got) == _rows(Warehouse.open(spark, sf001).stored_fact().where("country_code = 'VLD'"), got.columns)
