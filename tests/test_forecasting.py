@@ -294,6 +294,13 @@ def test_every_node_of_a_tree_takes_its_best_split(monkeypatch, exact_rows):
     assert inner > 12
 
 
+def test_tasks_get_equal_numbers_of_trees(forest_rows, monkeypatch):
+    monkeypatch.setattr(forest, "TASK_TREES", 2)
+    monkeypatch.setattr(forest, "CORE_TASKS", 0.1)
+    grown = forest.grow(forest_rows, [forest.ForestSpec(24, 1)], {"all": F.lit(True)})
+    assert [r["count"] for r in grown.groupBy(F.spark_partition_id()).count().collect()] == [2] * 12
+
+
 def test_shared_trees_score_like_forests_of_their_own(forest_rows):
     settings = [forest.ForestSpec(5, d, leaf, 0.7) for d in (2, None) for leaf in (2, 9)]
     found = forest.search_errors(forest_rows, settings, {"a": F.col("taught"), "none": F.lit(False)}, {"a": ~F.col("taught")})
