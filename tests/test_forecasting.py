@@ -264,22 +264,19 @@ def test_forests_learn_areas_and_numbers_whatever_a_task_holds(forest_rows, monk
     assert np.allclose(again.sort_values(list(FEATURES))["predicted"], got.sort_values(list(FEATURES))["predicted"])
 
 
-@pytest.mark.parametrize("exact_rows", [1, 10_000])
-def test_every_node_of_a_tree_takes_its_best_split(monkeypatch, exact_rows):
-    monkeypatch.setattr(forest, "EXACT_ROWS", exact_rows)
+def test_every_node_of_a_tree_takes_its_best_split():
     draw = np.random.default_rng(3)
     numbers = draw.normal(size=(900, len(FEATURES))).round(1)
     area = draw.integers(0, 6, 900)
     rows = forest._Rows(area, numbers[:, 1] ** 2 + 2 * (area == 4) + 0.1 * draw.normal(size=900), numbers, np.ones((900, 1)))
-    known, weight = forest._Sorted.of(rows), draw.integers(0, 3, 900).astype(float)
-    tree = forest._grown(known, weight, forest.ForestSpec(min_leaf=7), 1, 5)
+    weight, order = draw.integers(0, 3, 900).astype(float), np.stack([np.argsort(x, kind="stable") for x in (*numbers.T, area)])
+    tree = forest._grown(rows, order, weight, forest.ForestSpec(min_leaf=7), 1, 5)
 
     def error(at):
         return weight[at] @ (rows.target[at] - np.average(rows.target[at], weights=weight[at])) ** 2
 
     def best(at):
-        borders = known.borders if exact_rows == 1 else [np.unique(x[at])[:-1] for x in numbers.T]
-        sides = [numbers[:, k] > b for k, own in enumerate(borders) for b in own] + [area == a for a in range(6)]
+        sides = [numbers[:, k] > b for k, x in enumerate(numbers.T) for b in np.unique(x[at])[:-1]] + [area == a for a in range(6)]
         return min(error(at & s) + error(at & ~s) for s in sides if min(weight[at & s].sum(), weight[at & ~s].sum()) >= 7)
 
     inner, waiting = 0, [(0, weight > 0)]
